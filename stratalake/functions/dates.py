@@ -52,9 +52,9 @@ def whole_years_between(start, end) -> Column:
 
 def add_interval(c, datepart: str, n: int) -> Column:
     """``c`` plus ``n`` units of ``datepart`` (day, week, month, quarter, year, hour, ...)."""
-    return F.timestampadd(datepart.upper(), F.lit(int(n)), _col(c))
+    return F.timestamp_add(datepart.upper(), F.lit(int(n)), _col(c))
 
 
 def units_between(start, end, datepart: str) -> Column:
     """Whole ``datepart`` units from ``start`` to ``end``."""
-    return F.timestampdiff(datepart.upper(), _col(start), _col(end))
+    return F.timestamp_diff(datepart.upper(), _col(start), _col(end))

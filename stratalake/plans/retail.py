@@ -63,10 +63,11 @@ def tag_sales(bronze: DataFrame) -> DataFrame:
     return tagged.withColumn("reject_reason", reason)
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """Silver sales: one typed row per readable bronze row, repeats kept."""
+def silver_sales(bronze: DataFrame, keep=()) -> DataFrame:
+    """Silver sales: one typed row per readable bronze row, repeats kept. ``keep`` names
+    extra bronze columns to carry along (such as a row identity)."""
     return (tag_sales(bronze).where(F.col("reject_reason").isNull())
-            .select(*[F.col(f"_{c}").alias(c) for c in SILVER_SALES_COLUMNS]))
+            .select(*[F.col(f"_{c}").alias(c) for c in SILVER_SALES_COLUMNS], *keep))
 
 
 def sales_rejects(bronze: DataFrame) -> DataFrame:
