@@ -353,3 +353,52 @@ WHERE lower(s.product_name) = 'tv' AND month(s.purchase_date) = 9
 GROUP BY g.state
 ORDER BY tv_purchases DESC, g.state ASC
 LIMIT 1"""
+
+
+# ---------------------------------------------------------------- layer jobs on tables
+
+SILVER_SALES_READ_SCHEMA = "client_id bigint, product_name string, price decimal(18,2), purchase_date date"
+
+
+def sales_silver_clean_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the silver sales job over the raw sales table (the bronze input) into a new
+    run folder: silver partitioned by purchase_date plus rejects. Returns silver."""
+    from stratalake.session import run_folder
+    root = run_folder(spark, "sales_silver")
+    silver_sales_job(spark, read_table(spark, folder, "sales_raw"), f"{root}/silver", f"{root}/rejects")
+    return spark.read.schema(SILVER_SALES_READ_SCHEMA).parquet(f"{root}/silver").select(
+        *SILVER_SALES_COLUMNS)
+
+
+def sales_silver_rejects_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_rejects(read_table(spark, folder, "sales_raw"))
+
+
+def customers_silver_latest_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from stratalake.session import run_folder
+    root = run_folder(spark, "customers_silver")
+    return customers_silver_job(spark, read_table(spark, folder, "customer_dumps"),
+                                f"{root}/bronze", f"{root}/silver")
+
+
+def profiles_silver_job(spark: SparkSession, profiles: DataFrame, silver_path: str) -> DataFrame:
+    """Write silver profiles, replacing the previous version."""
+    silver_profiles(profiles).write.mode("overwrite").parquet(silver_path)
+    return spark.read.parquet(silver_path).select(*PROFILE_COLUMNS)
+
+
+def user_profiles_silver_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Load silver profiles; on success, start the gold enrichment from them."""
+    from stratalake.session import run_folder
+    root = run_folder(spark, "profiles")
+    profiles = profiles_silver_job(spark, read_table(spark, folder, "user_profiles"),
+                                   f"{root}/silver_profiles")
+    gold_upsert_job(spark, gold_customers(customers_from_raw(spark, folder), profiles),
+                    f"{root}/gold_customers")
+    return profiles
+
+
+def user_profiles_enriched_gold_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from stratalake.session import run_folder
+    root = run_folder(spark, "gold")
+    return gold_upsert_job(spark, gold_from_raw(spark, folder), f"{root}/gold_customers")
