@@ -76,23 +76,29 @@ def sales_rejects(bronze: DataFrame) -> DataFrame:
             .select("folder_date", *BRONZE_SALES_COLUMNS, F.col("reject_reason").alias("reason")))
 
 
-def read_bronze_sales_csv(spark: SparkSession, raw_root: str) -> DataFrame:
+def csv_text_options(null_value: str | None = None) -> dict:
+    """Options that read CSV fields exactly as written: no trimming, empty stays empty.
+    Files that mark NULL with a token (such as \\N) pass it as ``null_value``."""
+    return dict(header=True, multiLine=True, escape='"', mode="PERMISSIVE",
+                nullValue=null_value if null_value is not None else "\u0000",
+                emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_bronze_sales_csv(spark: SparkSession, raw_root: str, null_value: str | None = None) -> DataFrame:
     """Read raw daily sales folders ``<raw_root>/folder_date=YYYY-MM-DD/*.csv`` (headed CSV)
     with an all-text schema; ``folder_date`` comes from the folder name."""
     schema = "CustomerId string, PurchaseDate string, Product string, Price string, folder_date string"
-    return (spark.read.schema(schema)
-            .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE")
-            .csv(raw_root)
+    return (spark.read.schema(schema).options(**csv_text_options(null_value)).csv(raw_root)
             .select("folder_date", *BRONZE_SALES_COLUMNS))
 
 
 def bronze_sales_job(spark: SparkSession, raw_root: str, bronze_path: str,
-                     folders: list[str] | None = None) -> DataFrame:
+                     folders: list[str] | None = None, null_value: str | None = None) -> DataFrame:
     """Load raw daily folders into bronze Parquet partitioned by ``folder_date``.
 
     With dynamic partition overwrite, reloading a folder replaces only that folder's
     partition and leaves the others unchanged."""
-    raw = read_bronze_sales_csv(spark, raw_root)
+    raw = read_bronze_sales_csv(spark, raw_root, null_value)
     if folders is not None:
         raw = raw.where(F.col("folder_date").isin(list(folders)))
     (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -402,3 +408,11 @@ def user_profiles_enriched_gold_from_raw(spark: SparkSession, folder: str) -> Da
     from stratalake.session import run_folder
     root = run_folder(spark, "gold")
     return gold_upsert_job(spark, gold_from_raw(spark, folder), f"{root}/gold_customers")
+
+
+def gold_table_export_from_raw(spark: SparkSession, folder: str, n_files: int = 4) -> DataFrame:
+    """Export gold customers to a Parquet folder of exactly ``n_files`` files."""
+    from stratalake.session import run_folder
+    from stratalake.sources.files import table_to_parquet
+    path = f"{run_folder(spark, 'gold_export')}/gold_customers"
+    return table_to_parquet(gold_from_raw(spark, folder), path, n_files).select(*GOLD_COLUMNS)
