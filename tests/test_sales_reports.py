@@ -79,3 +79,11 @@ def test_samples_laws(spark):
         m = sales.where(F.col("product_name") == product).count()
         k = strat.where(F.col("product_name") == product).count()
         assert abs(k - f * m) <= 5 * math.sqrt(f * (1 - f) * m)
+
+
+def test_rowcount_reconciliation_finds_differences(spark):
+    from stratalake.plans.lake_checks import raw_landed_rowcount_check
+    raw = spark.createDataFrame([("d1",), ("d1",), ("d2",), ("d3",)], "folder_date string")
+    landed = spark.createDataFrame([("d1",), ("d2",), ("d2",), ("d4",)], "sale_date string")
+    got = sorted(tuple(r) for r in raw_landed_rowcount_check(raw, landed).collect())
+    assert got == [("d1", 2, 1, 1), ("d2", 1, 2, 1), ("d3", 1, 0, 1), ("d4", 0, 1, 1)]
