@@ -129,3 +129,9 @@ def union_relations(dfs: Sequence[DataFrame], names: Sequence[str],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def upsert_by_key(target: DataFrame, updates: DataFrame, keys, order_by) -> DataFrame:
+    """Whole-row replace by key: the row greatest in ``order_by`` (a sequence) wins, last
+    write wins. Replaying the same updates changes nothing."""
+    return latest_per_key(target.unionByName(updates), keys, order_by)
