@@ -19,17 +19,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _iso_text(v: Column, layout: str) -> Column:
+    """Rearrange text already checked against ``layout`` into yyyy-MM-dd."""
+    if layout == "yyyy-MM-dd":
+        return v
+    if layout == "yyyy/MM/dd":
+        return F.translate(v, "/", "-")
+    if layout == "dd.MM.yyyy":
+        return F.concat(F.substring(v, 7, 4), F.lit("-"), F.substring(v, 4, 2), F.lit("-"),
+                        F.substring(v, 1, 2))
+    if layout == "MM/dd/yyyy":
+        return F.concat(F.substring(v, 7, 4), F.lit("-"), F.substring(v, 1, 2), F.lit("-"),
+                        F.substring(v, 4, 2))
+    return None
+
+
 def parse_date(c, patterns=("yyyy-MM-dd",)) -> Column:
-    """First pattern that reads the text as a real calendar date, else NULL.
+    """First layout that reads the text as a real calendar date, else NULL.
 
-    Impossible dates (2022-13-45, 2022-02-29) give NULL rather than an error."""
+    Known layouts are checked by shape and then read as ISO text (a cheap cast that
+    rejects impossible dates such as 2022-13-45 or 2022-02-29); other patterns go through
+    ``try_to_date``."""
     v = _col(c)
     out = None
     for p in patterns:
         shape = DATE_LAYOUTS.get(p)
-        parsed = F.try_to_date(v, p)
-        if shape is not None:
-            parsed = F.when(v.rlike(shape), parsed)
+        iso = _iso_text(v, p) if shape is not None else None
+        if iso is not None:
+            parsed = F.when(v.rlike(shape), iso.try_cast("date"))
+        else:
+            parsed = F.try_to_date(v, p)
         out = parsed if out is None else F.coalesce(out, parsed)
     return out
 

@@ -10,9 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed around values: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c, strip: bool = True) -> Column:
@@ -39,9 +44,13 @@ def concat_names(*cols, sep: str = " ") -> Column:
 
 
 def parse_base10_long(c) -> Column:
-    """Text of decimal digits (after stripping white space) as bigint, else NULL."""
+    """Text of decimal digits (after stripping white space) as bigint, else NULL.
+
+    ``try_cast`` accepts only optionally signed ASCII digits that fit a bigint; the sign
+    check narrows that to plain digits without a regular expression."""
     v = strip_ws(c)
-    return F.when(v.rlike(r"^[0-9]+$"), v.try_cast("bigint"))
+    signed = v.startswith("+") | v.startswith("-")
+    return F.when(~signed, v.try_cast("bigint"))
 
 
 def split_tokens(c, sep: str = " ") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.dates import parse_date, whole_years_between
-from stratalake.functions.text import blank_to_null, parse_base10_long, strip_ws
+from stratalake.functions.text import WHITE_SPACE, blank_to_null, parse_base10_long, strip_ws
 from stratalake.operators.relational import latest_per_key
 from stratalake.sources.tables import read_table
 
@@ -36,8 +36,10 @@ PRODUCT_NAMES = ("TV", "Phone", "Laptop", "Tablet", "Monitor", "Headphones", "Co
                  "Microwave oven", "Vacuum cleaner", "Fridge", "Washing machine", "Camera",
                  "Game console", "Speaker", "Smart watch", "Router")
 
-# A price: digits with at most two decimals, once white space, '$', 'USD' and
-# thousands commas are removed.
+
+
+# A price once white space, '$', 'USD' and thousands commas are removed: digits with at
+# most two decimals.
 _PRICE_SHAPE = r"^[0-9]+(\.[0-9]{1,2})?$"
 
 
@@ -45,22 +47,28 @@ _PRICE_SHAPE = r"^[0-9]+(\.[0-9]{1,2})?$"
 
 def tag_sales(bronze: DataFrame) -> DataFrame:
     """Parse bronze sales and tag each row with ``reject_reason`` (NULL when it parses):
-    the first failing field among client_id, purchase_date, product_name, price."""
+    the first failing field among client_id, purchase_date, product_name, price.
+
+    Parsed values carry a leading underscore: Spark resolves names case-insensitively, so
+    "price" would otherwise replace the raw "Price" the rejects must keep. The row is
+    packed into one struct and unpacked with ``inline``; filters on the tag then stay
+    above that step instead of being rewritten into copies of the parse expressions, so
+    each row is parsed once."""
     client_id = parse_base10_long("CustomerId")
     purchase_date = parse_date(strip_ws("PurchaseDate"), PURCHASE_DATE_LAYOUTS)
     product_name = blank_to_null("Product")
-    price_text = F.regexp_replace(F.col("Price"), r"\s|\$|USD|,", "")
+    price_text = F.translate(F.replace(F.col("Price"), F.lit("USD"), F.lit("")), WHITE_SPACE + "$,", "")
     price = F.when(price_text.rlike(_PRICE_SHAPE), price_text.try_cast("decimal(18,2)"))
-    # Parsed values carry a prefix: Spark resolves names case-insensitively, so "price"
-    # would otherwise replace the raw "Price" the rejects must keep.
-    tagged = bronze.withColumns({
+    parsed = bronze.withColumns({
         "_client_id": client_id, "_purchase_date": purchase_date,
         "_product_name": product_name, "_price": price})
     reason = (F.when(F.col("_client_id").isNull(), "client_id")
                .when(F.col("_purchase_date").isNull(), "purchase_date")
                .when(F.col("_product_name").isNull(), "product_name")
                .when(F.col("_price").isNull(), "price"))
-    return tagged.withColumn("reject_reason", reason)
+    parsed = parsed.withColumn("reject_reason", reason)
+    packed = F.struct(*[F.col(f"`{c}`") for c in parsed.columns])
+    return parsed.select(F.inline(F.array(packed)))
 
 
 def silver_sales(bronze: DataFrame, keep=()) -> DataFrame:

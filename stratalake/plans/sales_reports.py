@@ -184,7 +184,7 @@ def sales_surrogate_keys_from_raw(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _silver_with_identity(spark: SparkSession, folder: str) -> DataFrame:
-    raw = with_file_row_identity(read_table(spark, folder, "sales_raw"))
+    raw = with_file_row_identity(read_table(spark, folder, "sales_raw", spread=False))
     return silver_sales(raw, keep=["_row_identity"])
 
 
