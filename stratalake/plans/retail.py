@@ -109,8 +109,8 @@ def bronze_sales_job(spark: SparkSession, raw_root: str, bronze_path: str,
     raw = read_bronze_sales_csv(spark, raw_root, null_value)
     if folders is not None:
         raw = raw.where(F.col("folder_date").isin(list(folders)))
-    (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("folder_date").parquet(bronze_path))
+    (raw.hint("rebalance", "folder_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("folder_date").parquet(bronze_path))
     schema = "CustomerId string, PurchaseDate string, Product string, Price string, folder_date string"
     return spark.read.schema(schema).parquet(bronze_path).select("folder_date", *BRONZE_SALES_COLUMNS)
 
@@ -121,8 +121,10 @@ def silver_sales_job(spark: SparkSession, bronze: DataFrame, silver_path: str,
 
     Both outputs are replaced as a whole, so a rerun over the same bronze leaves silver
     unchanged."""
-    silver_sales(bronze).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("purchase_date").parquet(silver_path)
+    # Rebalancing on the partition column lets adaptive execution write few, evenly sized
+    # files per date (a hot date is split) instead of one file per task and date.
+    (silver_sales(bronze).hint("rebalance", "purchase_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("purchase_date").parquet(silver_path))
     sales_rejects(bronze).write.mode("overwrite").parquet(rejects_path)
     return spark.read.parquet(silver_path).select(*SILVER_SALES_COLUMNS)
 
@@ -155,7 +157,8 @@ def customers_silver_job(spark: SparkSession, dumps: DataFrame, bronze_path: str
                          silver_path: str) -> DataFrame:
     """Land every dump in bronze (all text, partitioned by dump date), then write silver
     customers unpartitioned, replacing the previous version."""
-    dumps.write.mode("overwrite").partitionBy("dump_date").parquet(bronze_path)
+    dumps.hint("rebalance", "dump_date").write.mode("overwrite").partitionBy("dump_date") \
+        .parquet(bronze_path)
     bronze = spark.read.schema(dumps.schema).parquet(bronze_path)
     silver_customers(bronze).write.mode("overwrite").parquet(silver_path)
     return spark.read.parquet(silver_path).select(*CUSTOMER_COLUMNS)
