@@ -162,6 +162,38 @@ def bins_quantile(df: DataFrame, column: str, k: int, tiebreak: str, out: str,
     return df.join(bins, tiebreak, "left")
 
 
+def bins_quantile_many(df: DataFrame, columns: Sequence[str], k: int, tiebreak: str,
+                       outs: Sequence[str], rows_per_partition: int = 2_000_000) -> DataFrame:
+    """:func:`bins_quantile` for several numeric columns in one ordering pass.
+
+    The non-NULL values of all columns are stacked as (column, value, tiebreak) rows and
+    numbered once in that order; a column's positions start after the row counts of the
+    columns sorted before it (a handful of numbers, one per column). The bins are pivoted
+    back to one row per tiebreak key and joined to ``df`` once."""
+    names = list(columns)
+    stacked = df.select(tiebreak, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v"))
+        for i, c in enumerate(names)])).alias("_s")).select(tiebreak, "_s._c", "_s._v") \
+        .where(F.col("_v").isNotNull())
+    counts = {r["_c"]: r["count"] for r in stacked.groupBy("_c").count().collect()}
+    sizes = [int(counts.get(i, 0)) for i in range(len(names))]
+    starts = [sum(sizes[:i]) for i in range(len(names))]
+    indexed = global_index(stacked, [F.col("_c").asc(), F.col("_v").asc(), F.col(tiebreak).asc()],
+                           "_pos", rows_per_partition, n_rows=sum(sizes))
+    binned = None
+    for i in range(len(names)):
+        if sizes[i] == 0:
+            continue
+        b = ntile_from_index(F.col("_pos") - F.lit(starts[i]), sizes[i], k)
+        binned = F.when(F.col("_c") == i, b) if binned is None else binned.when(F.col("_c") == i, b)
+    if binned is None:
+        return df.select("*", *[F.lit(None).cast("int").alias(o) for o in outs])
+    bins = indexed.select(tiebreak, "_c", binned.alias("_b"))
+    wide = bins.groupBy(tiebreak).agg(*[F.max(F.when(F.col("_c") == i, F.col("_b"))).alias(o)
+                                        for i, o in enumerate(outs)])
+    return df.join(wide, tiebreak, "left")
+
+
 # ------------------------------------------------------------------- encoders
 
 def encode_label(df: DataFrame, column: str, out: str) -> DataFrame:

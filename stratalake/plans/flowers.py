@@ -44,8 +44,8 @@ def feature_mart(df: DataFrame, stats: dict | None = None, categories=None,
     with statistics fitted on the whole table (non-NULL values)."""
     stats = stats or FE.collect_stats(fit_mart_stats(df))
     base = df.select("id", *MEASURES, LABEL)
-    for x in MEASURES:
-        base = FE.bins_quantile(base, x, BINS, "id", f"{x}_quantile_bin", rows_per_partition)
+    base = FE.bins_quantile_many(base, MEASURES, BINS, "id",
+                                 [f"{x}_quantile_bin" for x in MEASURES], rows_per_partition)
     base = FE.encode_label(base, LABEL, f"{LABEL}_label_encoded")
     cats = list(categories) if categories is not None else FE.categories_of(base, LABEL, 1000)
     cols = [F.col("id"), *[F.col(x) for x in MEASURES], F.col(LABEL)]
