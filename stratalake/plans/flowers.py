@@ -82,7 +82,7 @@ def feature_mart_job(spark: SparkSession, df: DataFrame, mart_path: str, stats_p
 def flower_feature_mart_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     from stratalake.session import run_folder
     root = run_folder(spark, "flower_mart")
-    return feature_mart_job(spark, read_table(spark, folder, "flower_measures"),
+    return feature_mart_job(spark, read_table(spark, folder, "flower_measures", spread=True),
                             f"{root}/mart", f"{root}/stats")
 
 
@@ -98,11 +98,11 @@ def flower_impute_numerical(df: DataFrame) -> DataFrame:
 
 
 def flower_impute_numerical_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return flower_impute_numerical(read_table(spark, folder, "flower_measures"))
+    return flower_impute_numerical(read_table(spark, folder, "flower_measures", spread=True))
 
 
 def flower_impute_categorical_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_table(spark, folder, "flower_measures")
+    df = read_table(spark, folder, "flower_measures", spread=True)
     return FE.impute_categorical(df, LABEL, "species_filled").select("id", "species_filled")
 
 
@@ -114,7 +114,7 @@ def flower_impute_random(df: DataFrame, seed: int = 42, consider_distribution: b
 
 
 def flower_impute_random_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return flower_impute_random(read_table(spark, folder, "flower_measures"))
+    return flower_impute_random(read_table(spark, folder, "flower_measures", spread=True))
 
 
 # ---------------------------------------------------------- transforms, summaries
@@ -126,7 +126,7 @@ def flower_power_features(df: DataFrame) -> DataFrame:
 
 
 def flower_power_features_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return flower_power_features(read_table(spark, folder, "flower_measures"))
+    return flower_power_features(read_table(spark, folder, "flower_measures", spread=True))
 
 
 def flower_train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> DataFrame:
@@ -135,11 +135,11 @@ def flower_train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 42) -
 
 
 def flower_train_test_split_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return flower_train_test_split(read_table(spark, folder, "flower_measures"))
+    return flower_train_test_split(read_table(spark, folder, "flower_measures", spread=True))
 
 
 def flower_describe_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_summary(read_table(spark, folder, "flower_measures"), MEASURES)
+    return describe_summary(read_table(spark, folder, "flower_measures", spread=True), MEASURES)
 
 
 def flower_measures_long(df: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def flower_measures_long(df: DataFrame) -> DataFrame:
 
 
 def flower_measures_long_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return flower_measures_long(read_table(spark, folder, "flower_measures"))
+    return flower_measures_long(read_table(spark, folder, "flower_measures", spread=True))
 
 
 # -------------------------------------------------------------------- training
@@ -208,7 +208,7 @@ def forest_train_evaluate(spark: SparkSession, mart: DataFrame, trees: int = 100
 def forest_job(spark: SparkSession, folder: str, root: str, top_k: int | None = 5):
     """Build and write the mart, train, and append metric and importance rows to the
     model_metrics and feature_importances tables under ``root``."""
-    mart = feature_mart_job(spark, read_table(spark, folder, "flower_measures"),
+    mart = feature_mart_job(spark, read_table(spark, folder, "flower_measures", spread=True),
                             f"{root}/mart", f"{root}/stats")
     metrics, imp = forest_train_evaluate(spark, mart, top_k=top_k)
     metrics.write.mode("append").parquet(f"{root}/model_metrics")

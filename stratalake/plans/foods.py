@@ -68,7 +68,7 @@ def enrich_food_rows(flat: DataFrame) -> DataFrame:
 
 
 def food_rows_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_food_rows(flatten_foods(read_table(spark, folder, "food_docs")))
+    return enrich_food_rows(flatten_foods(read_table(spark, folder, "food_docs", spread=True)))
 
 
 def nutrient_mean_by_unit(rows: DataFrame) -> DataFrame:

@@ -223,15 +223,15 @@ def gold_upsert_job(spark: SparkSession, gold: DataFrame, gold_path: str) -> Dat
 # ------------------------------------------------------------------- sources bundle
 
 def sales_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_sales(read_table(spark, folder, "sales_raw"))
+    return silver_sales(read_table(spark, folder, "sales_raw", spread=True))
 
 
 def customers_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_customers(read_table(spark, folder, "customer_dumps"))
+    return silver_customers(read_table(spark, folder, "customer_dumps", spread=True))
 
 
 def profiles_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_profiles(read_table(spark, folder, "user_profiles"))
+    return silver_profiles(read_table(spark, folder, "user_profiles", spread=True))
 
 
 def gold_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,19 +382,19 @@ def sales_silver_clean_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     run folder: silver partitioned by purchase_date plus rejects. Returns silver."""
     from stratalake.session import run_folder
     root = run_folder(spark, "sales_silver")
-    silver_sales_job(spark, read_table(spark, folder, "sales_raw"), f"{root}/silver", f"{root}/rejects")
+    silver_sales_job(spark, read_table(spark, folder, "sales_raw", spread=True), f"{root}/silver", f"{root}/rejects")
     return spark.read.schema(SILVER_SALES_READ_SCHEMA).parquet(f"{root}/silver").select(
         *SILVER_SALES_COLUMNS)
 
 
 def sales_silver_rejects_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_rejects(read_table(spark, folder, "sales_raw"))
+    return sales_rejects(read_table(spark, folder, "sales_raw", spread=True))
 
 
 def customers_silver_latest_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     from stratalake.session import run_folder
     root = run_folder(spark, "customers_silver")
-    return customers_silver_job(spark, read_table(spark, folder, "customer_dumps"),
+    return customers_silver_job(spark, read_table(spark, folder, "customer_dumps", spread=True),
                                 f"{root}/bronze", f"{root}/silver")
 
 
@@ -408,7 +408,7 @@ def user_profiles_silver_from_raw(spark: SparkSession, folder: str) -> DataFrame
     """Load silver profiles; on success, start the gold enrichment from them."""
     from stratalake.session import run_folder
     root = run_folder(spark, "profiles")
-    profiles = profiles_silver_job(spark, read_table(spark, folder, "user_profiles"),
+    profiles = profiles_silver_job(spark, read_table(spark, folder, "user_profiles", spread=True),
                                    f"{root}/silver_profiles")
     gold_upsert_job(spark, gold_customers(customers_from_raw(spark, folder), profiles),
                     f"{root}/gold_customers")

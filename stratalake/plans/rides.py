@@ -26,7 +26,7 @@ MESSAGES = "ride_messages"
 # ------------------------------------------------------------------ batch forms
 
 def parsed_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.parse_envelopes(RS.decode_messages(read_table(spark, folder, MESSAGES)))
+    return RS.parse_envelopes(RS.decode_messages(read_table(spark, folder, MESSAGES, spread=True)))
 
 
 def good_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def ride_offset_sequence_check(messages: DataFrame, bucket_width: int = 1 << 20)
 
 
 def ride_offset_sequence_check_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return ride_offset_sequence_check(read_table(spark, folder, MESSAGES))
+    return ride_offset_sequence_check(read_table(spark, folder, MESSAGES, spread=True))
 
 
 def ride_price_expression_check(rides: DataFrame) -> DataFrame:

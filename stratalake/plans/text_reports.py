@@ -35,7 +35,7 @@ def document_line_stats(docs: DataFrame) -> DataFrame:
 
 
 def document_line_stats_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return document_line_stats(read_table(spark, folder, "documents"))
+    return document_line_stats(read_table(spark, folder, "documents", spread=True))
 
 
 def word_count_split(docs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def word_count_split(docs: DataFrame) -> DataFrame:
 
 
 def word_count_split_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_split(read_table(spark, folder, "documents"))
+    return word_count_split(read_table(spark, folder, "documents", spread=True))
 
 
 def word_count_letters(docs: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def word_count_letters(docs: DataFrame) -> DataFrame:
 
 
 def word_count_letters_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_letters(read_table(spark, folder, "documents"))
+    return word_count_letters(read_table(spark, folder, "documents", spread=True))
 
 
 def text_line_stats(lines: DataFrame, column: str = "value") -> DataFrame:

@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Columns that spread each raw table evenly when a scan would otherwise run in too few
+# tasks (a row key, or the whole row for tables without one).
+SPREAD_KEYS = {
+    "sales_raw": ("folder_date", "CustomerId", "PurchaseDate", "Product", "Price"),
+    "customer_dumps": ("dump_date", "Id"),
+    "user_profiles": ("email",),
+    "ride_messages": ("partition", "offset"),
+    "documents": ("doc_id",),
+    "pages": ("page_id",),
+    "flower_measures": ("id",),
+    "food_docs": ("file_name",),
+}
+
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    With ``spread``, a table that the scan would read in fewer tasks than the cluster has
-    cores (a small file stored as one row group) is hash-partitioned over all columns to
-    the default parallelism, so the per-row work after the scan runs on every core. A
-    large table already scans in many tasks and is returned as read."""
+    With ``spread`` (used before per-row parsing), a table the scan would read in fewer
+    tasks than the cluster has cores (a small file stored as one row group) is hash
+    partitioned on its spread key to the default parallelism, so the parsing runs on
+    every core. Columns not in the key are still pruned before the exchange. A large
+    table already scans in many tasks and is returned as read."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
+        df = spread_small_input(df, SPREAD_KEYS.get(name, df.columns))
+    return df
+
+
+def spread_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *[F.col(f"`{c}`") for c in keys])
     return df
