@@ -67,6 +67,17 @@ def text_line_stats(lines: DataFrame, column: str = "value") -> DataFrame:
                      F.sum(n).alias("total_chars"))
 
 
+def document_lines(docs: DataFrame) -> DataFrame:
+    """The corpus as one row per line (``value``), lines split at each newline."""
+    return docs.where(F.col("text").isNotNull()).select(
+        F.explode(F.split(F.col("text"), "\n", -1)).alias("value"))
+
+
+def document_corpus_line_stats_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-corpus line count, longest line and total characters over all documents."""
+    return text_line_stats(document_lines(read_table(spark, folder, "documents", spread=True)))
+
+
 # --------------------------------------------------------------- reference SQL (DuckDB)
 
 PAGE_URL_PARTS_SQL = r"""
@@ -88,3 +99,7 @@ WHERE text IS NOT NULL) GROUP BY tok"""
 WORD_COUNT_LETTERS_SQL = r"""
 SELECT w, count(*) FROM (SELECT unnest(regexp_extract_all(text, '[\p{L}\p{N}_]+')) AS w FROM documents)
 WHERE regexp_full_match(w, '[A-Za-z]+') GROUP BY w"""
+
+DOCUMENT_CORPUS_LINE_STATS_SQL = r"""
+SELECT count(*), max(length(l)), sum(length(l)) FROM (
+  SELECT unnest(string_split(text, chr(10))) AS l FROM documents WHERE text IS NOT NULL)"""

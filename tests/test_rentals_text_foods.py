@@ -23,6 +23,7 @@ CASES = {
     "line_stats": (T.document_line_stats_from_raw, T.DOCUMENT_LINE_STATS_SQL),
     "word_split": (T.word_count_split_from_raw, T.WORD_COUNT_SPLIT_SQL),
     "word_letters": (T.word_count_letters_from_raw, T.WORD_COUNT_LETTERS_SQL),
+    "corpus_lines": (T.document_corpus_line_stats_from_raw, T.DOCUMENT_CORPUS_LINE_STATS_SQL),
     "food_rows": (FD.food_rows_from_raw, FD.FOOD_NUTRIENT_ROWS_SQL),
     "nutrient_mean": (FD.nutrient_mean_by_unit_from_raw, FD.NUTRIENT_MEAN_BY_UNIT_SQL),
     "foods_per_nutrient": (FD.foods_per_nutrient_from_raw, FD.FOODS_PER_NUTRIENT_SQL),
