@@ -149,30 +149,37 @@ class RideTables:
         self.users = VersionedTable(spark, f"{self.root}/users")
         self.totals = VersionedTable(spark, f"{self.root}/driver_totals")
 
-    def _before(self, table: VersionedTable, batch_id: int) -> DataFrame | None:
-        commits = table._commits()
-        if commits is None:
-            return None
-        row = commits.where(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
-        return None if row["v"] is None else table.read(int(row["v"]))
-
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of raw messages. Each output is written as that batch's
         version and published by its commit marker; outputs already committed for this
         batch are skipped, so a replayed batch changes nothing."""
-        parsed = parse_envelopes(decode_messages(messages))
+        from pyspark import StorageLevel
+
+        from stratalake.sources.tables import spread_small_input
+
+        state = {name: t.state_before(batch_id) for name, t in
+                 (("rides", self.rides), ("totals", self.totals), ("drivers", self.drivers),
+                  ("users", self.users))}
         log = f"batch={int(batch_id):020d}"
-        bad_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/bad_messages/{log}")
-        good = good_messages(parsed)
-        good.write.mode("overwrite").parquet(f"{self.root}/good_messages/{log}")
+        # The batch is parsed once and kept for its two logs.
+        parsed = parse_envelopes(decode_messages(
+            spread_small_input(messages, ["partition", "offset"]))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/bad_messages/{log}")
+            good_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/good_messages/{log}")
+        finally:
+            parsed.unpersist()
         good = self.spark.read.parquet(f"{self.root}/good_messages/{log}")
 
-        prev_rides = self._before(self.rides, batch_id)
+        prev_v, done = state["rides"]
+        prev_rides = None if prev_v is None else self.rides.read(prev_v)
         new_rides = latest_rides(ride_versions(good))
-        merged = new_rides if prev_rides is None else latest_rides(prev_rides.unionByName(new_rides))
-        self.rides.commit(merged, batch_id)
+        if not done:
+            merged = new_rides if prev_rides is None else latest_rides(prev_rides.unionByName(new_rides))
+            self.rides.commit(merged, batch_id, known_uncommitted=True)
 
-        if not self.totals.is_committed(batch_id):
+        prev_t, done = state["totals"]
+        if not done:
             # Drivers whose totals can change: the new driver of every ride in the batch
             # and that ride's previous driver. Only they are recomputed; a driver left
             # without rides produces no row and so disappears.
@@ -185,23 +192,25 @@ class RideTables:
             current = self.rides.read(batch_id)
             hit = current.join(drivers, current["driver_uuid"].eqNullSafe(drivers["_d"]), "left_semi")
             fresh = distance_totals(hit)
-            prev_totals = self._before(self.totals, batch_id)
-            if prev_totals is None:
+            if prev_t is None:
                 totals = fresh
             else:
+                prev_totals = self.totals.read(prev_t)
                 kept = prev_totals.join(drivers, prev_totals["driver_uuid"].eqNullSafe(drivers["_d"]),
                                         "left_anti")
                 totals = kept.unionByName(fresh)
-            self.totals.commit(totals, batch_id)
+            self.totals.commit(totals, batch_id, known_uncommitted=True)
 
-        for table, versions, merge in ((self.drivers, driver_versions(good), latest_drivers),
-                                       (self.users, user_versions(good), latest_users)):
-            if table.is_committed(batch_id):
+        for name, table, versions, merge in (
+                ("drivers", self.drivers, driver_versions(good), latest_drivers),
+                ("users", self.users, user_versions(good), latest_users)):
+            prev_v, done = state[name]
+            if done:
                 continue
-            prev = self._before(table, batch_id)
             batch_latest = merge(versions)
-            out = batch_latest if prev is None else merge(prev.unionByName(batch_latest))
-            table.commit(out, batch_id)
+            out = batch_latest if prev_v is None else merge(
+                table.read(prev_v).unionByName(batch_latest))
+            table.commit(out, batch_id, known_uncommitted=True)
 
     # --- readers of the published state
     def current_rides(self) -> DataFrame | None:

@@ -50,6 +50,18 @@ class VersionedTable:
             return False
         return commits.where(F.col("version") == int(version)).limit(1).count() > 0
 
+    def state_before(self, version: int) -> tuple[int | None, bool]:
+        """(newest committed version below ``version`` or None, whether ``version`` itself
+        is committed), from one small aggregate over the commit markers."""
+        commits = self._commits()
+        if commits is None:
+            return None, False
+        v = F.col("version")
+        row = commits.agg(F.max(F.when(v < int(version), v)).alias("prev"),
+                          F.max(F.when(v == int(version), F.lit(1))).alias("done")).first()
+        prev = None if row["prev"] is None else int(row["prev"])
+        return prev, row["done"] is not None
+
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
@@ -64,10 +76,12 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(v))
 
-    def commit(self, df: DataFrame, version: int, batch: int | None = None) -> bool:
+    def commit(self, df: DataFrame, version: int, batch: int | None = None,
+               known_uncommitted: bool = False) -> bool:
         """Write ``df`` as ``version`` and publish it. Returns False (writing nothing) when
-        that version is already committed, so replays are no-ops."""
-        if self.is_committed(version):
+        that version is already committed, so replays are no-ops. ``known_uncommitted``
+        skips the check when the caller has just made it."""
+        if not known_uncommitted and self.is_committed(version):
             return False
         df.write.mode("overwrite").parquet(self.path(version))
         marker = self.spark.range(1).select(
