@@ -117,6 +117,19 @@ def binarize(c, cutoff: float | None, direction: str = ">=") -> Column:
     return F.when(ops[direction](_c(c), F.lit(float(cutoff))), 1).otherwise(0).cast("int")
 
 
+def binarize_cutoff(df: DataFrame, column: str, cutoff: float,
+                    strategy: str = "percentile") -> float | None:
+    """The threshold for :func:`binarize`: with ``strategy="percentile"`` the
+    interpolated ``cutoff`` percentile of the column (one aggregate), with
+    ``strategy="value"`` the cutoff itself."""
+    if strategy == "value":
+        return cutoff
+    if strategy != "percentile":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    stats = collect_stats(fit_numeric_stats(df, [column], [cutoff]))
+    return stats[f"{column}__p{_pname(cutoff)}"]
+
+
 def log_transform(c, base: float = 10.0, offset: float = 0.0) -> Column:
     """log_base(x + offset), NULL when x + offset <= 0."""
     v = _c(c).cast("double") + F.lit(float(offset))

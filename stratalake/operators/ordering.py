@@ -63,3 +63,21 @@ def ntile_from_index(index: Column, n: int, k: int) -> Column:
         return (index + 1).cast("int")
     return F.when(index < big, F.floor(index / (q + 1)) + 1).otherwise(
         F.floor((index - big) / q) + r + 1).cast("int")
+
+
+def neighbours(df: DataFrame, order_by: Sequence[Column], value: str,
+               prev_name: str | None = "_prev", next_name: str | None = "_next",
+               rows_per_partition: int = 2_000_000) -> DataFrame:
+    """``df`` with the previous and/or next row's ``value`` in the whole-table order
+    ``order_by`` (lag / lead without a partition key), computed without a single-task
+    window: rows get global positions, and each row is joined to the row one position
+    before or after it on that position (an equi-join on a unique key)."""
+    indexed = global_index(df, order_by, "_gpos", rows_per_partition)
+    out = indexed
+    if prev_name:
+        before = indexed.select((F.col("_gpos") + 1).alias("_gpos"), F.col(value).alias(prev_name))
+        out = out.join(before, "_gpos", "left")
+    if next_name:
+        after = indexed.select((F.col("_gpos") - 1).alias("_gpos"), F.col(value).alias(next_name))
+        out = out.join(after, "_gpos", "left")
+    return out.drop("_gpos")

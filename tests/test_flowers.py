@@ -59,6 +59,14 @@ def test_golden_bins_and_scalers(spark):
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, want))
 
 
+def test_golden_binarize(spark):
+    df = spark.createDataFrame([(float(v),) for v in [1, 3, 4, 4, 5, 6, 7, 7, 8, 9]], "x double")
+    zeros = df.where(FE.binarize("x", FE.binarize_cutoff(df, "x", 5, "value"), ">=") == 0).count()
+    assert zeros == 4
+    cut = FE.binarize_cutoff(df, "x", 0.2, "percentile")
+    assert df.where(FE.binarize("x", cut, ">") == 0).count() == 2
+
+
 def test_golden_encoders(spark):
     df = spark.createDataFrame([("cat",), ("dog",), ("cat",), (None,), ("bear",), ("frog",)], "v string")
     codes = {r.v: r.c for r in FE.encode_label(df, "v", "c").collect()}

@@ -119,3 +119,29 @@ def test_stream_upsert_generic(spark):
     table = stream_upsert(stream, f"{base}/t", f"{base}/ck", ["id"], ["seq"])
     got = sorted((r.id, r.seq, r.value) for r in table.read().collect())
     assert got == [("r1", 3, 7.0), ("r2", 2, 1.0)]
+
+
+def test_unpartitioned_neighbours_match_window(spark):
+    from pyspark.sql import Window
+
+    from stratalake.operators.ordering import neighbours
+    rows = [(i, (i * 37) % 101, None if i % 13 == 0 else i % 7) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, lo long, x long")
+    got = neighbours(df, [F.col("lo").asc(), F.col("id").asc()], "lo", rows_per_partition=40)
+    w = Window.orderBy("lo", "id")
+    want = df.withColumn("_prev", F.lag("lo").over(w)).withColumn("_next", F.lead("lo").over(w))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_ranges_and_date_sequences_without_partition(spark):
+    ranges = spark.createDataFrame([(0, 1), (1, 2), (2, 4), (3, 5), (None, 7)], "lo int, hi int")
+    bad = sorted(((r.lo, r.hi) for r in Q.check_exclusive_ranges(ranges, "lo", "hi").collect()), key=repr)
+    assert bad == [(2, 4), (None, 7)]
+    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in (1, 2, 3, 5, 6)], "d date")
+    gaps = [r.d for r in Q.check_sequential(days, "d", datepart="day").collect()]
+    assert gaps == [dt.date(2024, 1, 5)]
+    stamps = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10), "a"), (dt.datetime(2024, 1, 1, 22), "a")],
+                                   "t timestamp_ntz, k string")
+    old = Q.check_recency(stamps, "t", dt.date(2024, 1, 3), "day", 1, ignore_time_component=True)
+    assert old.count() == 1
+    assert Q.check_recency(stamps, "t", dt.date(2024, 1, 2), "day", 1, ignore_time_component=True).count() == 0
