@@ -205,18 +205,20 @@ def gold_customers(customers: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def gold_upsert_job(spark: SparkSession, gold: DataFrame, gold_path: str) -> DataFrame:
     """Upsert ``gold`` keyed by client_id into the gold folder: existing clients are
-    replaced, new ones added, clients absent from ``gold`` kept. The merged table is
-    written as a new version folder and the previous version stays readable."""
+    replaced, new ones added, clients absent from ``gold`` kept. Only the key buckets
+    holding the upserted clients are rewritten into the new version; the previous
+    version stays readable."""
     from stratalake.streaming.versioned import VersionedTable
 
-    table = VersionedTable(spark, gold_path)
-    current = table.read()
-    if current is None:
-        merged = gold
-    else:
+    table = VersionedTable(spark, gold_path, ["client_id"])
+
+    def merge(current):
+        if current is None:
+            return gold
         kept = current.join(gold.select("client_id"), "client_id", "left_anti")
-        merged = kept.unionByName(gold.select(*current.columns))
-    table.commit(merged, table.next_version())
+        return kept.unionByName(gold.select(*current.columns))
+
+    table.rewrite(table.next_version(), gold.select("client_id"), merge)
     return table.read().select(*GOLD_COLUMNS)
 
 

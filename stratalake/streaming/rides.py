@@ -139,15 +139,21 @@ def distance_totals(rides: DataFrame) -> DataFrame:
 
 class RideTables:
     """The keyed ride, driver, user and driver-total tables, plus the message logs,
-    kept under one root and advanced one micro-batch at a time."""
+    kept under one root and advanced one micro-batch at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Each table is bucketed by its key and a batch rewrites only the buckets its keys
+    fall in. Rides are also kept bucketed by driver, so the totals of the drivers a batch
+    touches are recomputed from those drivers' rides alone."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rides = VersionedTable(spark, f"{self.root}/rides")
-        self.drivers = VersionedTable(spark, f"{self.root}/drivers")
-        self.users = VersionedTable(spark, f"{self.root}/users")
-        self.totals = VersionedTable(spark, f"{self.root}/driver_totals")
+        self.rides = VersionedTable(spark, f"{self.root}/rides", ["ride_uuid"], buckets)
+        self.rides_by_driver = VersionedTable(spark, f"{self.root}/rides_by_driver",
+                                              ["driver_uuid"], buckets)
+        self.drivers = VersionedTable(spark, f"{self.root}/drivers", ["driver_uuid"], buckets)
+        self.users = VersionedTable(spark, f"{self.root}/users", ["user_uuid"], buckets)
+        self.totals = VersionedTable(spark, f"{self.root}/driver_totals", ["driver_uuid"], buckets)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of raw messages. Each output is written as that batch's
@@ -157,9 +163,9 @@ class RideTables:
 
         from stratalake.sources.tables import spread_small_input
 
-        state = {name: t.state_before(batch_id) for name, t in
-                 (("rides", self.rides), ("totals", self.totals), ("drivers", self.drivers),
-                  ("users", self.users))}
+        tables = {"rides": self.rides, "by_driver": self.rides_by_driver, "totals": self.totals,
+                  "drivers": self.drivers, "users": self.users}
+        state = {name: t.state_before(batch_id) for name, t in tables.items()}
         log = f"batch={int(batch_id):020d}"
         # The batch is parsed once and kept for its two logs.
         parsed = parse_envelopes(decode_messages(
@@ -170,47 +176,69 @@ class RideTables:
         finally:
             parsed.unpersist()
         good = self.spark.read.parquet(f"{self.root}/good_messages/{log}")
-
-        prev_v, done = state["rides"]
-        prev_rides = None if prev_v is None else self.rides.read(prev_v)
         new_rides = latest_rides(ride_versions(good))
-        if not done:
-            merged = new_rides if prev_rides is None else latest_rides(prev_rides.unionByName(new_rides))
-            self.rides.commit(merged, batch_id, known_uncommitted=True)
-
-        prev_t, done = state["totals"]
-        if not done:
-            # Drivers whose totals can change: the new driver of every ride in the batch
-            # and that ride's previous driver. Only they are recomputed; a driver left
-            # without rides produces no row and so disappears.
-            touched = new_rides.select("ride_uuid", "driver_uuid")
-            drivers = touched.select(F.col("driver_uuid").alias("_d"))
-            if prev_rides is not None:
-                old = prev_rides.join(touched.select("ride_uuid"), "ride_uuid")
-                drivers = drivers.unionByName(old.select(F.col("driver_uuid").alias("_d")))
-            drivers = drivers.distinct()
-            current = self.rides.read(batch_id)
-            hit = current.join(drivers, current["driver_uuid"].eqNullSafe(drivers["_d"]), "left_semi")
-            fresh = distance_totals(hit)
-            if prev_t is None:
-                totals = fresh
+
+        # Previous versions of the batch's rides, read from the buckets they live in.
+        prev_rides_v = state["rides"][0]
+        old_rides = None
+        if prev_rides_v is not None:
+            hit = self.rides.read(prev_rides_v, self.rides.buckets_hit(new_rides))
+            if hit is not None:
+                old_rides = hit.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi")
+
+        def merge_rides(cur):
+            return new_rides if cur is None else latest_rides(cur.unionByName(new_rides))
+
+        if not state["rides"][1]:
+            self.rides.rewrite(batch_id, new_rides, merge_rides, known_uncommitted=True)
+
+        # The winning version of each ride of the batch (a stored version may be newer
+        # than what the batch carries), and the drivers whose totals can change: each
+        # such ride's current driver and its previous driver.
+        now = self.rides.read(batch_id, self.rides.buckets_hit(new_rides))
+        winners = now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi")
+        drivers = winners.select("driver_uuid")
+        if old_rides is not None:
+            drivers = drivers.unionByName(old_rides.select("driver_uuid"))
+        drivers = drivers.distinct()
+        moved = new_rides.select("ride_uuid")
+
+        def regroup(cur):
+            if cur is None:
+                return winners
+            return cur.join(moved, "ride_uuid", "left_anti").unionByName(winners.select(*cur.columns))
+
+        if not state["by_driver"][1]:
+            self.rides_by_driver.rewrite(batch_id, drivers, regroup, known_uncommitted=True)
+
+        if not state["totals"][1]:
+            # Only the touched drivers' rides are read; a driver left without rides
+            # produces no row and so disappears.
+            d_hit = self.rides_by_driver.read(batch_id, self.rides_by_driver.buckets_hit(drivers))
+            if d_hit is None:
+                fresh = self.spark.createDataFrame([], "driver_uuid string, total_distance double")
             else:
-                prev_totals = self.totals.read(prev_t)
-                kept = prev_totals.join(drivers, prev_totals["driver_uuid"].eqNullSafe(drivers["_d"]),
-                                        "left_anti")
-                totals = kept.unionByName(fresh)
-            self.totals.commit(totals, batch_id, known_uncommitted=True)
+                fresh = distance_totals(d_hit.join(
+                    drivers, d_hit["driver_uuid"].eqNullSafe(drivers["driver_uuid"]), "left_semi"))
+
+            def retotal(cur):
+                if cur is None:
+                    return fresh
+                kept = cur.join(drivers, cur["driver_uuid"].eqNullSafe(drivers["driver_uuid"]),
+                                "left_anti")
+                return kept.unionByName(fresh)
+
+            self.totals.rewrite(batch_id, drivers, retotal, known_uncommitted=True)
 
         for name, table, versions, merge in (
                 ("drivers", self.drivers, driver_versions(good), latest_drivers),
                 ("users", self.users, user_versions(good), latest_users)):
-            prev_v, done = state[name]
-            if done:
+            if state[name][1]:
                 continue
             batch_latest = merge(versions)
-            out = batch_latest if prev_v is None else merge(
-                table.read(prev_v).unionByName(batch_latest))
-            table.commit(out, batch_id, known_uncommitted=True)
+            table.rewrite(batch_id, batch_latest,
+                          lambda cur, bl=batch_latest, m=merge: bl if cur is None
+                          else m(cur.unionByName(bl)), known_uncommitted=True)
 
     # --- readers of the published state
     def current_rides(self) -> DataFrame | None:

@@ -1,5 +1,6 @@
 """Continuous keyed upsert of a stream into a versioned table (last write wins by a
-sequence), restartable from its checkpoint."""
+sequence), restartable from its checkpoint. Each micro-batch rewrites only the key
+buckets it touches."""
 
 from __future__ import annotations
 
@@ -16,26 +17,29 @@ class KeyedUpsert:
     greatest in ``order_by`` over everything seen so far. Batch ``b`` is published as
     version ``b``; a replayed batch is skipped."""
 
-    def __init__(self, root: str, keys: Sequence[str], order_by: Sequence[str]):
-        self.root, self.keys, self.order_by = root, list(keys), list(order_by)
+    def __init__(self, root: str, keys: Sequence[str], order_by: Sequence[str], buckets: int = 64):
+        self.root, self.keys, self.order_by, self.buckets = root, list(keys), list(order_by), buckets
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, self.root)
-        if table.is_committed(batch_id):
-            return
+        table = VersionedTable(batch.sparkSession, self.root, self.keys, self.buckets)
         latest = latest_per_key(batch, self.keys, self.order_by)
-        current = table.read()
-        merged = latest if current is None else latest_per_key(
-            current.unionByName(latest.select(*current.columns)), self.keys, self.order_by)
-        table.commit(merged, batch_id)
+
+        def merge(cur):
+            if cur is None:
+                return latest
+            return latest_per_key(cur.unionByName(latest.select(*cur.columns)), self.keys,
+                                  self.order_by)
+
+        table.rewrite(batch_id, latest, merge)
 
 
 def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
-                  order_by: Sequence[str], available_now: bool = True) -> VersionedTable:
-    sink = KeyedUpsert(root, keys, order_by)
+                  order_by: Sequence[str], available_now: bool = True,
+                  buckets: int = 64) -> VersionedTable:
+    sink = KeyedUpsert(root, keys, order_by, buckets)
     writer = (stream.writeStream.foreachBatch(sink.apply_batch)
               .option("checkpointLocation", checkpoint))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
-    return VersionedTable(stream.sparkSession, root)
+    return VersionedTable(stream.sparkSession, root, keys, buckets)

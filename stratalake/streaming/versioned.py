@@ -1,35 +1,47 @@
 """Versioned keyed tables on plain Parquet folders.
 
 Plain Parquet has no MERGE and a folder that is being read cannot safely be overwritten,
-so a keyed table is kept as a sequence of immutable versions::
-
-    <root>/versions/version=<n>/part-*.parquet   the full table as of version n
-    <root>/commits/version=<n>/part-*.json       commit marker, written after the data
-
-A version becomes visible only once its marker exists, so a reader never sees a
-half-written table. Versions are numbered by the micro-batch id that produced them,
-which makes a replayed batch recognisable: its version is already committed and the
-batch is skipped.
+so a keyed table is kept as a sequence of immutable versions. Rows are spread over a
+fixed number of buckets by a hash of the key, and a version rewrites only the buckets a
+change touches::
+
+    <root>/versions/version=<n>/_bucket=<b>/part-*.parquet   buckets rewritten by version n
+    <root>/buckets/version=<n>/part-*.json                   bucket -> version holding it
+    <root>/commits/version=<n>/part-*.json                   commit marker, written last
+
+The bucket map of a version lists, for every non-empty bucket, the version whose folder
+holds its rows; it has at most one row per bucket. A version becomes visible only once
+its marker exists, so a reader never sees a half-written table. Versions are numbered by
+the micro-batch id that produced them, which makes a replayed batch recognisable: its
+version is already committed and the batch is skipped. Older versions stay readable.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "_bucket"
+
 
 def _vname(version: int) -> str:
     return f"version={int(version):020d}"
 
 
 class VersionedTable:
-    """A keyed table stored as committed Parquet versions under ``root``."""
+    """A keyed table stored as committed, bucketed Parquet versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (),
+                 buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = int(buckets)
 
+    # ------------------------------------------------------------------ commits
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("batch bigint, version bigint").json(f"{self.root}/commits")
@@ -66,25 +78,93 @@ class VersionedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/versions/{_vname(version)}"
+    def _publish(self, version: int, batch: int | None) -> None:
+        marker = self.spark.range(1).select(
+            F.lit(batch if batch is not None else version).cast("bigint").alias("batch"))
+        marker.write.mode("overwrite").json(f"{self.root}/commits/{_vname(version)}")
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: the newest committed one), or None."""
+    # ------------------------------------------------------------------ buckets
+    def bucket_of(self, df: DataFrame) -> Column:
+        """The bucket of each row: a hash of the key columns modulo the bucket count."""
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def bucket_map(self, version: int) -> dict[int, int]:
+        """Bucket -> version holding it, for ``version`` (at most one entry per bucket)."""
+        rows = self.spark.read.schema("bucket int, data_version bigint").json(
+            f"{self.root}/buckets/{_vname(version)}").collect()
+        return {int(r.bucket): int(r.data_version) for r in rows}
+
+    def buckets_hit(self, keys: DataFrame) -> list[int]:
+        """The buckets holding the keys of ``keys`` (at most the bucket count)."""
+        return sorted(int(r[0]) for r in
+                      keys.select(self.bucket_of(keys).alias(BUCKET)).distinct().collect())
+
+    def _bucket_path(self, data_version: int, bucket: int) -> str:
+        return f"{self.root}/versions/{_vname(data_version)}/{BUCKET}={bucket}"
+
+    def read(self, version: int | None = None, buckets: Sequence[int] | None = None
+             ) -> DataFrame | None:
+        """The table at ``version`` (default: the newest committed one), or only the
+        given buckets of it; None before the first commit or when nothing is stored."""
         v = self.latest_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(self.path(v))
+        mapping = self.bucket_map(v)
+        wanted = mapping if buckets is None else {b: mapping[b] for b in buckets if b in mapping}
+        if not wanted:
+            return None
+        paths = [self._bucket_path(dv, b) for b, dv in sorted(wanted.items())]
+        return self.spark.read.parquet(*paths)
+
+    def rewrite(self, version: int, touched: DataFrame,
+                build: Callable[[DataFrame | None], DataFrame], batch: int | None = None,
+                known_uncommitted: bool = False) -> bool:
+        """Publish ``version``: every bucket holding a key of ``touched`` is rebuilt by
+        ``build`` from its current rows (None when those buckets are empty); the other
+        buckets are carried over unchanged. ``build`` must return the complete new rows
+        of the touched buckets (rows it leaves out are deleted). Returns False, writing
+        nothing, when ``version`` is already committed."""
+        prev, done = self.state_before(version)
+        if done and not known_uncommitted:
+            return False
+        previous = {} if prev is None else self.bucket_map(prev)
+        hit = self.buckets_hit(touched)
+        current = None if prev is None else self.read(prev, hit)
+        rows = build(current)
+        out = rows.withColumn(BUCKET, self.bucket_of(rows))
+        folder = f"{self.root}/versions/{_vname(version)}"
+        out.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        written = set()
+        try:
+            written = {int(r[0]) for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()}
+        except AnalysisException:
+            written = set()
+        mapping = {b: dv for b, dv in previous.items() if b not in hit}
+        mapping.update({b: int(version) for b in written})
+        entries = [(b, dv) for b, dv in sorted(mapping.items())]
+        self.spark.createDataFrame(entries, "bucket int, data_version bigint").coalesce(1) \
+            .write.mode("overwrite").json(f"{self.root}/buckets/{_vname(version)}")
+        self._publish(version, batch)
+        return True
 
     def commit(self, df: DataFrame, version: int, batch: int | None = None,
                known_uncommitted: bool = False) -> bool:
-        """Write ``df`` as ``version`` and publish it. Returns False (writing nothing) when
-        that version is already committed, so replays are no-ops. ``known_uncommitted``
-        skips the check when the caller has just made it."""
+        """Publish ``df`` as the whole table at ``version`` (every bucket rewritten).
+        Returns False, writing nothing, when that version is already committed."""
         if not known_uncommitted and self.is_committed(version):
             return False
-        df.write.mode("overwrite").parquet(self.path(version))
-        marker = self.spark.range(1).select(
-            F.lit(batch if batch is not None else version).cast("bigint").alias("batch"))
-        marker.write.mode("overwrite").json(f"{self.root}/commits/{_vname(version)}")
+        if not self.keys:
+            raise ValueError("a versioned table needs key columns")
+        folder = f"{self.root}/versions/{_vname(version)}"
+        df.withColumn(BUCKET, self.bucket_of(df)).write.mode("overwrite").partitionBy(BUCKET) \
+            .parquet(folder)
+        try:
+            written = sorted(int(r[0]) for r in
+                             self.spark.read.parquet(folder).select(BUCKET).distinct().collect())
+        except AnalysisException:
+            written = []
+        self.spark.createDataFrame([(b, int(version)) for b in written],
+                                   "bucket int, data_version bigint").coalesce(1) \
+            .write.mode("overwrite").json(f"{self.root}/buckets/{_vname(version)}")
+        self._publish(version, batch)
         return True

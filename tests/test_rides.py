@@ -83,3 +83,23 @@ def test_stream_equals_batch_and_survives_replay(spark, scale):
     other = tempfile.mkdtemp(prefix="ride-stream-")
     single = _run(spark, files, f"{other}/t", f"{other}/ck", 100)
     assert rows_of_spark(single.current_totals()) == want_totals
+
+
+def test_stream_with_late_batches(spark):
+    """Newer messages arrive first and older ones later: the older ones must not
+    replace the stored rides, drivers or totals."""
+    folder = data_dir("odd")
+    msgs = read_table(spark, folder, "ride_messages")
+    base = tempfile.mkdtemp(prefix="ride-late-")
+    median = msgs.approxQuantile("offset", [0.5], 0.0)[0]
+    msgs.where(F.col("offset") > median).coalesce(1).write.parquet(f"{base}/in/a")
+    msgs.where(F.col("offset") <= median).coalesce(1).write.parquet(f"{base}/in/b")
+    tables = RS.RideTables(spark, f"{base}/t", buckets=8)
+    tables.apply_batch(spark.read.parquet(f"{base}/in/a"), 0)
+    tables.apply_batch(spark.read.parquet(f"{base}/in/b"), 1)
+    good = P.good_from_raw(spark, folder)
+    assert rows_of_spark(tables.current_rides()) == rows_of_spark(P.current_rides(good))
+    want_totals = RS.distance_totals(P.current_rides(good)).select("driver_uuid", "total_distance")
+    assert rows_of_spark(tables.current_totals()) == rows_of_spark(want_totals)
+    assert rows_of_spark(tables.current_drivers()) == rows_of_spark(
+        RS.latest_drivers(RS.driver_versions(good)).select(*RS.DRIVER_COLUMNS))
