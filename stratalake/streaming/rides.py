@@ -163,82 +163,99 @@ class RideTables:
 
         from stratalake.sources.tables import spread_small_input
 
+        keep = StorageLevel.MEMORY_AND_DISK
         tables = {"rides": self.rides, "by_driver": self.rides_by_driver, "totals": self.totals,
                   "drivers": self.drivers, "users": self.users}
         state = {name: t.state_before(batch_id) for name, t in tables.items()}
         log = f"batch={int(batch_id):020d}"
         # The batch is parsed once and kept for its two logs.
         parsed = parse_envelopes(decode_messages(
-            spread_small_input(messages, ["partition", "offset"]))).persist(StorageLevel.MEMORY_AND_DISK)
+            spread_small_input(messages, ["partition", "offset"]))).persist(keep)
         try:
             bad_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/bad_messages/{log}")
             good_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/good_messages/{log}")
         finally:
             parsed.unpersist()
         good = self.spark.read.parquet(f"{self.root}/good_messages/{log}")
-        new_rides = latest_rides(ride_versions(good))
-
-        # Previous versions of the batch's rides, read from the buckets they live in.
-        prev_rides_v = state["rides"][0]
-        old_rides = None
-        if prev_rides_v is not None:
-            hit = self.rides.read(prev_rides_v, self.rides.buckets_hit(new_rides))
-            if hit is not None:
-                old_rides = hit.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi")
-
-        def merge_rides(cur):
-            return new_rides if cur is None else latest_rides(cur.unionByName(new_rides))
-
-        if not state["rides"][1]:
-            self.rides.rewrite(batch_id, new_rides, merge_rides, known_uncommitted=True)
-
-        # The winning version of each ride of the batch (a stored version may be newer
-        # than what the batch carries), and the drivers whose totals can change: each
-        # such ride's current driver and its previous driver.
-        now = self.rides.read(batch_id, self.rides.buckets_hit(new_rides))
-        winners = now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi")
-        drivers = winners.select("driver_uuid")
-        if old_rides is not None:
-            drivers = drivers.unionByName(old_rides.select("driver_uuid"))
-        drivers = drivers.distinct()
-        moved = new_rides.select("ride_uuid")
-
-        def regroup(cur):
-            if cur is None:
-                return winners
-            return cur.join(moved, "ride_uuid", "left_anti").unionByName(winners.select(*cur.columns))
-
-        if not state["by_driver"][1]:
-            self.rides_by_driver.rewrite(batch_id, drivers, regroup, known_uncommitted=True)
-
-        if not state["totals"][1]:
-            # Only the touched drivers' rides are read; a driver left without rides
-            # produces no row and so disappears.
-            d_hit = self.rides_by_driver.read(batch_id, self.rides_by_driver.buckets_hit(drivers))
-            if d_hit is None:
-                fresh = self.spark.createDataFrame([], "driver_uuid string, total_distance double")
-            else:
-                fresh = distance_totals(d_hit.join(
-                    drivers, d_hit["driver_uuid"].eqNullSafe(drivers["driver_uuid"]), "left_semi"))
-
-            def retotal(cur):
+        # Per-batch frames used several times are kept for the batch (they hold one row
+        # per key of the batch, not the table).
+        held = []
+
+        def hold(df):
+            df = df.persist(keep)
+            held.append(df)
+            return df
+
+        try:
+            new_rides = hold(latest_rides(ride_versions(good)))
+            ride_hit = self.rides.buckets_hit(new_rides)
+
+            # Previous versions of the batch's rides, read from the buckets they live in.
+            prev_rides_v = state["rides"][0]
+            old_rides = None
+            if prev_rides_v is not None:
+                stored = self.rides.read(prev_rides_v, ride_hit)
+                if stored is not None:
+                    old_rides = hold(stored.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
+
+            def merge_rides(cur):
+                return new_rides if cur is None else latest_rides(cur.unionByName(new_rides))
+
+            self.rides.rewrite(batch_id, new_rides, merge_rides, state=state["rides"], hit=ride_hit)
+
+            # The winning version of each ride of the batch (a stored version may be newer
+            # than what the batch carries), and the drivers whose totals can change: each
+            # such ride's current driver and its previous driver.
+            now = self.rides.read(batch_id, ride_hit)
+            winners = hold(now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
+            drivers = winners.select("driver_uuid")
+            if old_rides is not None:
+                drivers = drivers.unionByName(old_rides.select("driver_uuid"))
+            drivers = hold(drivers.distinct())
+            driver_hit = self.rides_by_driver.buckets_hit(drivers)
+            moved = new_rides.select("ride_uuid")
+
+            def regroup(cur):
                 if cur is None:
-                    return fresh
-                kept = cur.join(drivers, cur["driver_uuid"].eqNullSafe(drivers["driver_uuid"]),
-                                "left_anti")
-                return kept.unionByName(fresh)
-
-            self.totals.rewrite(batch_id, drivers, retotal, known_uncommitted=True)
-
-        for name, table, versions, merge in (
-                ("drivers", self.drivers, driver_versions(good), latest_drivers),
-                ("users", self.users, user_versions(good), latest_users)):
-            if state[name][1]:
-                continue
-            batch_latest = merge(versions)
-            table.rewrite(batch_id, batch_latest,
-                          lambda cur, bl=batch_latest, m=merge: bl if cur is None
-                          else m(cur.unionByName(bl)), known_uncommitted=True)
+                    return winners
+                return cur.join(moved, "ride_uuid", "left_anti").unionByName(winners.select(*cur.columns))
+
+            self.rides_by_driver.rewrite(batch_id, drivers, regroup, state=state["by_driver"],
+                                         hit=driver_hit)
+
+            if not state["totals"][1]:
+                # Only the touched drivers' rides are read; a driver left without rides
+                # produces no row and so disappears.
+                d_rides = self.rides_by_driver.read(batch_id, driver_hit)
+                if d_rides is None:
+                    fresh = self.spark.createDataFrame([], "driver_uuid string, total_distance double")
+                else:
+                    fresh = distance_totals(d_rides.join(
+                        drivers, d_rides["driver_uuid"].eqNullSafe(drivers["driver_uuid"]), "left_semi"))
+
+                def retotal(cur):
+                    if cur is None:
+                        return fresh
+                    kept = cur.join(drivers, cur["driver_uuid"].eqNullSafe(drivers["driver_uuid"]),
+                                    "left_anti")
+                    return kept.unionByName(fresh)
+
+                self.totals.rewrite(batch_id, drivers, retotal, state=state["totals"],
+                                    hit=self.totals.buckets_hit(drivers) if self.totals.buckets
+                                    != self.rides_by_driver.buckets else driver_hit)
+
+            for name, table, versions, merge in (
+                    ("drivers", self.drivers, driver_versions(good), latest_drivers),
+                    ("users", self.users, user_versions(good), latest_users)):
+                if state[name][1]:
+                    continue
+                batch_latest = hold(merge(versions))
+                table.rewrite(batch_id, batch_latest,
+                              lambda cur, bl=batch_latest, m=merge: bl if cur is None
+                              else m(cur.unionByName(bl)), state=state[name])
+        finally:
+            for df in held:
+                df.unpersist()
 
     # --- readers of the published state
     def current_rides(self) -> DataFrame | None:

@@ -118,20 +118,27 @@ class VersionedTable:
 
     def rewrite(self, version: int, touched: DataFrame,
                 build: Callable[[DataFrame | None], DataFrame], batch: int | None = None,
-                known_uncommitted: bool = False) -> bool:
+                state: tuple[int | None, bool] | None = None,
+                hit: Sequence[int] | None = None) -> bool:
         """Publish ``version``: every bucket holding a key of ``touched`` is rebuilt by
         ``build`` from its current rows (None when those buckets are empty); the other
         buckets are carried over unchanged. ``build`` must return the complete new rows
         of the touched buckets (rows it leaves out are deleted). Returns False, writing
-        nothing, when ``version`` is already committed."""
-        prev, done = self.state_before(version)
-        if done and not known_uncommitted:
+        nothing, when ``version`` is already committed. ``state`` (from
+        :meth:`state_before`) and ``hit`` (from :meth:`buckets_hit`) may be passed when
+        the caller already has them."""
+        prev, done = self.state_before(version) if state is None else state
+        if done:
             return False
         previous = {} if prev is None else self.bucket_map(prev)
-        hit = self.buckets_hit(touched)
-        current = None if prev is None else self.read(prev, hit)
+        hit = self.buckets_hit(touched) if hit is None else list(hit)
+        wanted = {b: previous[b] for b in hit if b in previous}
+        current = (self.spark.read.parquet(*[self._bucket_path(dv, b) for b, dv in sorted(wanted.items())])
+                   if wanted else None)
         rows = build(current)
-        out = rows.withColumn(BUCKET, self.bucket_of(rows))
+        # Keys are unique in the table, so hashing spreads rows evenly over buckets; one
+        # task per bucket writes one file per bucket.
+        out = rows.withColumn(BUCKET, self.bucket_of(rows)).repartition(BUCKET)
         folder = f"{self.root}/versions/{_vname(version)}"
         out.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         written = set()
@@ -156,8 +163,8 @@ class VersionedTable:
         if not self.keys:
             raise ValueError("a versioned table needs key columns")
         folder = f"{self.root}/versions/{_vname(version)}"
-        df.withColumn(BUCKET, self.bucket_of(df)).write.mode("overwrite").partitionBy(BUCKET) \
-            .parquet(folder)
+        df.withColumn(BUCKET, self.bucket_of(df)).repartition(BUCKET).write.mode("overwrite") \
+            .partitionBy(BUCKET).parquet(folder)
         try:
             written = sorted(int(r[0]) for r in
                              self.spark.read.parquet(folder).select(BUCKET).distinct().collect())
