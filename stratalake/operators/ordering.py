@@ -37,9 +37,14 @@ def global_index(df: DataFrame, order_by: Sequence[Column], index_name: str = "_
     deterministic."""
     n = df.count() if n_rows is None else n_rows
     parts = max(1, min(max_partitions, math.ceil(n / max(1, rows_per_partition))))
-    ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    # A row id as the last sort key lets the range partitioner split rows that are
+    # equal in every ordering key, so even a value shared by a third of the rows is
+    # spread over many partitions. Rows equal in all keys are interchangeable.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [*order_by, F.col("_tie").asc()]
+    ranged = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     mono = F.col("_mono")
-    numbered = ranged.withColumn("_mono", F.monotonically_increasing_id()).select(
+    numbered = ranged.drop("_tie").withColumn("_mono", F.monotonically_increasing_id()).select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.shiftright(mono, _LOCAL_BITS).alias("_part"),
         mono.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))

@@ -145,3 +145,15 @@ def test_ranges_and_date_sequences_without_partition(spark):
     old = Q.check_recency(stamps, "t", dt.date(2024, 1, 3), "day", 1, ignore_time_component=True)
     assert old.count() == 1
     assert Q.check_recency(stamps, "t", dt.date(2024, 1, 2), "day", 1, ignore_time_component=True).count() == 0
+
+
+def test_global_index_with_a_hot_value(spark):
+    from stratalake.operators.ordering import global_index
+    # A third of the rows share one value; positions must still be a permutation that
+    # follows the value order.
+    rows = [(i, 7 if i % 3 == 0 else i % 50) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    got = global_index(df, [F.col("v").asc()], "pos", rows_per_partition=60).collect()
+    assert sorted(r.pos for r in got) == list(range(900))
+    by_pos = sorted(got, key=lambda r: r.pos)
+    assert [r.v for r in by_pos] == sorted(v for _, v in rows)
