@@ -145,7 +145,7 @@ class RideTables:
     fall in. Rides are also kept bucketed by driver, so the totals of the drivers a batch
     touches are recomputed from those drivers' rides alone."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rides = VersionedTable(spark, f"{self.root}/rides", ["ride_uuid"], buckets)

@@ -17,7 +17,7 @@ class KeyedUpsert:
     greatest in ``order_by`` over everything seen so far. Batch ``b`` is published as
     version ``b``; a replayed batch is skipped."""
 
-    def __init__(self, root: str, keys: Sequence[str], order_by: Sequence[str], buckets: int = 64):
+    def __init__(self, root: str, keys: Sequence[str], order_by: Sequence[str], buckets: int = 16):
         self.root, self.keys, self.order_by, self.buckets = root, list(keys), list(order_by), buckets
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +35,7 @@ class KeyedUpsert:
 
 def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
                   order_by: Sequence[str], available_now: bool = True,
-                  buckets: int = 64) -> VersionedTable:
+                  buckets: int = 16) -> VersionedTable:
     sink = KeyedUpsert(root, keys, order_by, buckets)
     writer = (stream.writeStream.foreachBatch(sink.apply_batch)
               .option("checkpointLocation", checkpoint))

@@ -35,7 +35,7 @@ class VersionedTable:
     """A keyed table stored as committed, bucketed Parquet versions under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = (),
-                 buckets: int = 64):
+                 buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
