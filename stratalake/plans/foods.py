@@ -3,7 +3,6 @@ derive year, level band and per-nutrient normalized value, and build five report
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,17 +103,16 @@ REPORTS = {
 
 
 def food_reports_job(spark: SparkSession, files_path: str, reports_root: str) -> DataFrame:
-    """Read the food files, flatten and enrich them once (kept for the five reports),
-    write each report as a headed CSV folder replaced on rerun, and return the rows."""
-    rows = enrich_food_rows(flatten_foods(read_food_files(spark, files_path)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, build in REPORTS.items():
-            build(rows).write.mode("overwrite").option("header", True).csv(f"{reports_root}/{name}")
-        rows.write.mode("overwrite").parquet(f"{reports_root}/_rows")
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(f"{reports_root}/_rows").select(*FLAT_COLUMNS)
+    """Read the food files, flatten and enrich them once into a written table (which also
+    cuts the lineage), then write each report from it as a headed CSV folder replaced on
+    rerun. Returns the flattened rows."""
+    rows_path = f"{reports_root}/_rows"
+    enrich_food_rows(flatten_foods(read_food_files(spark, files_path))) \
+        .write.mode("overwrite").parquet(rows_path)
+    rows = spark.read.parquet(rows_path).select(*FLAT_COLUMNS)
+    for name, build in REPORTS.items():
+        build(rows).write.mode("overwrite").option("header", True).csv(f"{reports_root}/{name}")
+    return rows
 
 
 def nutrient_mean_by_unit_from_raw(spark: SparkSession, folder: str) -> DataFrame:
