@@ -52,3 +52,30 @@ def test_clean_rules_on_made_up_rows(spark):
         [(7, "2022-09-02", "TV", "1299.50")]
     reasons = sorted(r.reason for r in retail.sales_rejects(raw).collect())
     assert reasons == ["client_id", "client_id", "price", "product_name", "purchase_date"]
+
+
+def test_profiles_from_json_lines(spark):
+    import tempfile
+
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    table = read_table(spark, folder, "user_profiles")
+    out = tempfile.mkdtemp(prefix="profiles-json-")
+    table.write.mode("overwrite").json(out)
+    from_json = retail.silver_profiles(retail.read_profiles_json(spark, out))
+    assert rows_of_spark(from_json) == rows_of_spark(retail.silver_profiles(table))
+
+
+def test_gold_upsert_keeps_and_replaces(spark):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="gold-upsert-")
+    cols = "client_id long, first_name string, last_name string, email string, registration_date date, " \
+           "state string, birth_date date, phone_number string"
+    first = spark.createDataFrame([(1, "A", "B", "a@x", None, "S1", None, None),
+                                   (2, "C", "D", "c@x", None, "S2", None, None)], cols)
+    retail.gold_upsert_job(spark, first, out)
+    second = spark.createDataFrame([(2, "C", "D", "c@x", None, "S3", None, None),
+                                    (3, "E", "F", "e@x", None, None, None, None)], cols)
+    got = retail.gold_upsert_job(spark, second, out)
+    assert sorted((r.client_id, r.state) for r in got.collect()) == [(1, "S1"), (2, "S3"), (3, None)]
