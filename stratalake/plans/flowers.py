@@ -164,19 +164,26 @@ def _model_rows(mart: DataFrame, seed: int) -> DataFrame:
 
 
 def _fit_and_score(rows: DataFrame, features: list[str], trees: int, seed: int, max_depth: int):
+    from pyspark import StorageLevel
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    train = assembled.where(F.col("_split") == "train")
-    test = assembled.where(F.col("_split") == "test")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
-                                    labelCol="label", featuresCol="features")
-    model = forest.fit(train)
-    ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                           metricName="accuracy")
-    return model, ev.evaluate(model.transform(train)), ev.evaluate(model.transform(test))
+    # The assembled rows are read once per tree level while fitting and again to score,
+    # so they are kept for the duration of the fit.
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows) \
+        .select("features", "label", "_split").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = assembled.where(F.col("_split") == "train")
+        test = assembled.where(F.col("_split") == "test")
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed,
+                                        labelCol="label", featuresCol="features")
+        model = forest.fit(train)
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+                                               metricName="accuracy")
+        return model, ev.evaluate(model.transform(train)), ev.evaluate(model.transform(test))
+    finally:
+        assembled.unpersist()
 
 
 def forest_train_evaluate(spark: SparkSession, mart: DataFrame, trees: int = 100, seed: int = 42,
