@@ -146,11 +146,16 @@ def clean_customer_rows(dumps: DataFrame) -> DataFrame:
     return cleaned.where(F.col("client_id").isNotNull())
 
 
-def silver_customers(dumps: DataFrame) -> DataFrame:
+def silver_customers(dumps: DataFrame, clients: DataFrame | None = None) -> DataFrame:
     """One current row per client: the newest dump holding it; among differing rows of
-    that dump, the greatest in (email, first_name, last_name, state, registration_date)."""
+    that dump, the greatest in (email, first_name, last_name, state, registration_date).
+    With ``clients`` (a frame of client_id), only those clients are built: the dump rows
+    are cut down by a semi-join before the per-client aggregation."""
     order = ["dump_date", "email", "first_name", "last_name", "state", "registration_date"]
-    return latest_per_key(clean_customer_rows(dumps), "client_id", order).select(*CUSTOMER_COLUMNS)
+    rows = clean_customer_rows(dumps)
+    if clients is not None:
+        rows = rows.join(clients.select("client_id").distinct(), "client_id", "left_semi")
+    return latest_per_key(rows, "client_id", order).select(*CUSTOMER_COLUMNS)
 
 
 def customers_silver_job(spark: SparkSession, dumps: DataFrame, bronze_path: str,
@@ -166,14 +171,17 @@ def customers_silver_job(spark: SparkSession, dumps: DataFrame, bronze_path: str
 
 # ------------------------------------------------------------------------ profiles
 
-def silver_profiles(profiles: DataFrame) -> DataFrame:
+def silver_profiles(profiles: DataFrame, emails: DataFrame | None = None) -> DataFrame:
     """One row per trimmed, lower-cased e-mail; the greatest row in (first_name,
-    last_name, state, birth_date, phone_number) wins; rows without e-mail are dropped."""
+    last_name, state, birth_date, phone_number) wins; rows without e-mail are dropped.
+    With ``emails`` (a frame of email), only those e-mails are built."""
     typed = profiles.select(
         F.lower(blank_to_null("email")).alias("email"),
         "first_name", "last_name", "state",
         parse_date("birth_date", ("yyyy-MM-dd",)).alias("birth_date"),
         "phone_number").where(F.col("email").isNotNull())
+    if emails is not None:
+        typed = typed.join(emails.select("email").distinct(), "email", "left_semi")
     order = ["first_name", "last_name", "state", "birth_date", "phone_number"]
     return latest_per_key(typed, "email", order).select(*PROFILE_COLUMNS)
 

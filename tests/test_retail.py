@@ -79,3 +79,21 @@ def test_gold_upsert_keeps_and_replaces(spark):
                                     (3, "E", "F", "e@x", None, None, None, None)], cols)
     got = retail.gold_upsert_job(spark, second, out)
     assert sorted((r.client_id, r.state) for r in got.collect()) == [(1, "S1"), (2, "S3"), (3, None)]
+
+
+def test_restricted_customers_and_profiles(spark):
+    from pyspark.sql import functions as F
+
+    from tests.compare import rows_of_spark
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    dumps = read_table(spark, folder, "customer_dumps")
+    some = spark.createDataFrame([(1,), (2,), (5,), (999999,)], "client_id long")
+    full = retail.silver_customers(dumps)
+    part = retail.silver_customers(dumps, some)
+    assert rows_of_spark(part) == rows_of_spark(full.join(some, "client_id", "left_semi"))
+    profiles = read_table(spark, folder, "user_profiles")
+    emails = full.where(F.col("email").isNotNull()).select("email").limit(20)
+    got = retail.silver_profiles(profiles, emails)
+    want = retail.silver_profiles(profiles).join(emails, "email", "left_semi")
+    assert rows_of_spark(got) == rows_of_spark(want)
