@@ -93,7 +93,7 @@ def test_restricted_customers_and_profiles(spark):
     part = retail.silver_customers(dumps, some)
     assert rows_of_spark(part) == rows_of_spark(full.join(some, "client_id", "left_semi"))
     profiles = read_table(spark, folder, "user_profiles")
-    emails = full.where(F.col("email").isNotNull()).select("email").limit(20)
+    emails = full.where(F.col("email").isNotNull()).select("email").orderBy("email").limit(20)
     got = retail.silver_profiles(profiles, emails)
     want = retail.silver_profiles(profiles).join(emails, "email", "left_semi")
     assert rows_of_spark(got) == rows_of_spark(want)
