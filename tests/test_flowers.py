@@ -128,3 +128,30 @@ def test_forest_laws(spark):
         assert 0 <= r.train_accuracy <= 1 and majority < r.test_accuracy <= 1
     vals = [r.importance for r in imp.collect()]
     assert len(vals) == 48 and min(vals) >= 0 and abs(sum(vals) - 1) < 1e-6
+
+
+def test_golden_imputers_and_transforms(spark):
+    vals = [0, 1, 2, 2, 2, 3, 3, 4, 4, 5, 6, 7, 13, None, None]
+    df = spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(vals)],
+                               "id long, x double")
+    means = {r.id: r.x_m for r in FE.impute_numerical(df, ["x"], "mean", suffix="_m").collect()}
+    medians = {r.id: r.x_p for r in FE.impute_numerical(df, ["x"], "median", suffix="_p").collect()}
+    assert means[13] == 4.0 and medians[14] == 3.0 and means[0] == 0.0
+    cats = spark.createDataFrame([(c,) for c in ["cat"] * 3 + ["dog"] * 2 + ["bear", None, None]], "v string")
+    assert {r.f for r in FE.impute_categorical(cats, "v", "f").collect()} == {"cat", "dog", "bear"}
+    assert FE.mode_value(cats, "v") == "cat"
+    mm = spark.createDataFrame([(float(v),) for v in [-5, 0, 1, 5]], "x double")
+    s = FE.collect_stats(FE.fit_numeric_stats(mm, ["x"]))
+    assert [round(r[0], 6) for r in mm.select(FE.scale_min_max("x", s, "x")).collect()] == [0, 0.5, 0.6, 1]
+    ma = spark.createDataFrame([(float(v),) for v in [-2, 0, 2, 4, 10]], "x double")
+    s2 = FE.collect_stats(FE.fit_numeric_stats(ma, ["x"]))
+    assert [r[0] for r in ma.select(FE.scale_max_abs("x", s2, "x")).collect()] == [-0.2, 0, 0.2, 0.4, 1]
+    lg = spark.createDataFrame([(float(v),) for v in [-1, 0, 1, 10, 100]], "x double")
+    assert [r[0] for r in lg.select(FE.log_transform("x")).collect()] == [None, None, 0, 1, 2]
+    ex = spark.createDataFrame([(-1.0,), (0.0,), (1.0,)], "x double")
+    assert [round(r[0], 7) for r in ex.select(FE.exponentiate("x")).collect()] == [0.3678794, 1, 2.7182818]
+    p = spark.createDataFrame([(4.0, 3.0, 5.0), (4.0, 6.0, 0.0)], "x double, a double, b double")
+    assert [tuple(r) for r in p.select(FE.poly_transform("x", 2), FE.poly_transform("x", 0.5)).collect()] == [(16, 2)] * 2
+    got = [tuple(r) for r in p.select(FE.interact("a", "b"), FE.interact("a", "b", "additive"),
+                                       FE.interact("a", "b", "exponential")).collect()]
+    assert got == [(15, 8, 243), (0, 6, 1)]
