@@ -36,7 +36,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def spread_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    """Hash-partition ``df`` on ``keys`` to the default parallelism when it would be read
+    in fewer tasks than that; otherwise return it unchanged."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (remote clients) keep the scan as is.
+        return df
+    if current < target:
         return df.repartition(target, *[F.col(f"`{c}`") for c in keys])
     return df
