@@ -62,17 +62,28 @@ class VersionedTable:
             return False
         return commits.where(F.col("version") == int(version)).limit(1).count() > 0
 
+    def _has_marker(self, version: int) -> bool:
+        try:
+            return self.spark.read.schema("batch bigint").json(
+                f"{self.root}/commits/{_vname(version)}").limit(1).count() > 0
+        except AnalysisException:
+            return False
+
     def state_before(self, version: int) -> tuple[int | None, bool]:
         """(newest committed version below ``version`` or None, whether ``version`` itself
-        is committed), from one small aggregate over the commit markers."""
+        is committed). Micro-batches commit in order, so the version just below is looked
+        up directly and the whole commit history is listed only when it is missing; the
+        cost per batch does not grow with the age of the stream."""
+        done = self._has_marker(version)
+        if version > 0 and self._has_marker(version - 1):
+            return version - 1, done
         commits = self._commits()
         if commits is None:
             return None, False
         v = F.col("version")
-        row = commits.agg(F.max(F.when(v < int(version), v)).alias("prev"),
-                          F.max(F.when(v == int(version), F.lit(1))).alias("done")).first()
+        row = commits.agg(F.max(F.when(v < int(version), v)).alias("prev")).first()
         prev = None if row["prev"] is None else int(row["prev"])
-        return prev, row["done"] is not None
+        return prev, done
 
     def next_version(self) -> int:
         latest = self.latest_version()
