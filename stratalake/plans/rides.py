@@ -175,20 +175,21 @@ def great_circle_distances(points: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- reference SQL (DuckDB)
 
 _GOOD_CTE = r"""
-dec AS (SELECT decode(key) AS key_text, decode(value) AS value_text, topic, "partition", "offset", "timestamp"
+dec AS (SELECT decode(key) AS key_text, decode(value) AS value_text, topic, "partition", "offset", "timestamp",
+          CASE WHEN json_valid(decode(value)) THEN decode(value) END AS vj
         FROM ride_messages),
 good AS (
   SELECT "partition", "offset", "timestamp",
-    json_extract_string(value_text, '$.ride.ride_uuid') AS ride_uuid,
-    json_extract_string(value_text, '$.ride.user_uuid') AS user_uuid,
-    json_extract_string(value_text, '$.ride.driver_uuid') AS driver_uuid,
-    TRY_CAST(json_extract(value_text, '$.ride.distance') AS DOUBLE) AS distance,
-    TRY_CAST(json_extract(value_text, '$.ride.price') AS DOUBLE) AS price
+    json_extract_string(vj, '$.ride.ride_uuid') AS ride_uuid,
+    json_extract_string(vj, '$.ride.user_uuid') AS user_uuid,
+    json_extract_string(vj, '$.ride.driver_uuid') AS driver_uuid,
+    TRY_CAST(json_extract(vj, '$.ride.distance') AS DOUBLE) AS distance,
+    TRY_CAST(json_extract(vj, '$.ride.price') AS DOUBLE) AS price
   FROM dec
-  WHERE json_valid(value_text) AND json_type(value_text) = 'OBJECT'
-    AND json_extract_string(value_text, '$.ride.ride_uuid') IS NOT NULL
-    AND json_extract_string(value_text, '$.driver.driver_uuid') IS NOT NULL
-    AND json_extract_string(value_text, '$.user.user_uuid') IS NOT NULL),
+  WHERE json_type(vj) = 'OBJECT'
+    AND json_extract_string(vj, '$.ride.ride_uuid') IS NOT NULL
+    AND json_extract_string(vj, '$.driver.driver_uuid') IS NOT NULL
+    AND json_extract_string(vj, '$.user.user_uuid') IS NOT NULL),
 rides AS (
   SELECT ride_uuid, user_uuid, driver_uuid, distance, price, "timestamp" AS updated_at FROM good
   QUALIFY row_number() OVER (PARTITION BY ride_uuid ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1)"""
@@ -221,3 +222,68 @@ RIDE_OFFSET_SEQUENCE_CHECK_SQL = """
 SELECT "partition", "offset", prev FROM (
   SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
   FROM ride_messages) WHERE prev IS NOT NULL AND "offset" <> prev + 1"""
+
+_MESSAGES_CTE = r"""
+dec AS (SELECT decode(key) AS key_text, decode(value) AS value_text, topic, "partition", "offset", "timestamp",
+          CASE WHEN json_valid(decode(value)) THEN decode(value) END AS vj
+        FROM ride_messages),
+cls AS (
+  SELECT *, COALESCE(json_type(vj) = 'OBJECT'
+    AND json_extract_string(vj, '$.ride.ride_uuid') IS NOT NULL
+    AND json_extract_string(vj, '$.driver.driver_uuid') IS NOT NULL
+    AND json_extract_string(vj, '$.user.user_uuid') IS NOT NULL, false) AS is_good
+  FROM dec),
+split AS (
+  SELECT "partition", "offset", "timestamp",
+    json_extract_string(vj, '$.ride.ride_uuid') AS ride_uuid,
+    json_extract_string(vj, '$.ride.user_uuid') AS user_uuid,
+    json_extract_string(vj, '$.ride.driver_uuid') AS driver_uuid,
+    TRY_CAST(json_extract(vj, '$.ride.distance') AS DOUBLE) AS distance,
+    TRY_CAST(json_extract(vj, '$.ride.price') AS DOUBLE) AS price,
+    json_extract_string(vj, '$.driver.name') AS driver_name,
+    json_extract_string(vj, '$.driver.surname') AS driver_surname,
+    json_extract_string(vj, '$.driver.car_uuid') AS car_uuid,
+    json_extract_string(vj, '$.driver.effective_from') AS effective_from,
+    json_extract_string(vj, '$.driver.expiry_date') AS expiry_date,
+    json_extract_string(vj, '$.user.name') AS rider_name,
+    json_extract_string(vj, '$.user.surname') AS rider_surname,
+    TRY_CAST(json_extract(vj, '$.user.is_driver') AS BOOLEAN) AS is_driver
+  FROM cls WHERE is_good),
+drivers AS (
+  SELECT driver_uuid, driver_name AS name, driver_surname AS surname, car_uuid, effective_from, expiry_date
+  FROM split QUALIFY row_number() OVER (PARTITION BY driver_uuid
+    ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1),
+users AS (
+  SELECT user_uuid, rider_name AS name, rider_surname AS surname, is_driver
+  FROM split QUALIFY row_number() OVER (PARTITION BY user_uuid
+    ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1)"""
+
+RIDE_MESSAGE_DECODE_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT key_text, value_text, topic, "partition", "offset", "timestamp" FROM dec"""
+
+RIDE_ENVELOPE_SPLIT_SQL = "WITH " + _MESSAGES_CTE + " SELECT * FROM split"
+
+RIDE_BAD_MESSAGES_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT "partition", "offset", "timestamp", key_text, value_text FROM cls WHERE NOT is_good"""
+
+DRIVERS_CURRENT_SQL = "WITH " + _MESSAGES_CTE + " SELECT * FROM drivers"
+
+USERS_CURRENT_SQL = "WITH " + _MESSAGES_CTE + " SELECT * FROM users"
+
+UNIFIED_USERS_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT user_uuid, name, surname, is_driver FROM users
+UNION ALL SELECT driver_uuid, name, surname, true FROM drivers"""
+
+DRIVER_VALIDITY_OVERLAPS_SQL = "WITH " + _MESSAGES_CTE + r""",
+triples AS (
+  SELECT DISTINCT driver_uuid,
+    CASE WHEN regexp_matches(effective_from, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(effective_from, '%Y-%m-%dT%H:%M:%S') END AS ef,
+    CASE WHEN regexp_matches(expiry_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+         THEN try_strptime(expiry_date, '%Y-%m-%dT%H:%M:%S') END AS ex
+  FROM split),
+nxt AS (
+  SELECT driver_uuid, ef, ex, lead(ef) OVER (PARTITION BY driver_uuid
+    ORDER BY ef ASC NULLS LAST, ex ASC NULLS LAST) AS next_ef FROM triples)
+SELECT driver_uuid, ef, ex, next_ef FROM nxt
+WHERE ef IS NULL OR ex IS NULL OR NOT (ef < ex) OR (next_ef IS NOT NULL AND ex > next_ef)"""

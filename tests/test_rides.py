@@ -22,6 +22,15 @@ CASES = {
     "expression": (P.ride_price_expression_check_from_raw, P.RIDE_PRICE_EXPRESSION_CHECK_SQL),
     "corr": (P.ride_distance_price_corr_from_raw, P.RIDE_DISTANCE_PRICE_CORR_SQL),
     "offsets": (P.ride_offset_sequence_check_from_raw, P.RIDE_OFFSET_SEQUENCE_CHECK_SQL),
+    "decode": (lambda s, f: RS.decode_messages(read_table(s, f, "ride_messages")), P.RIDE_MESSAGE_DECODE_SQL),
+    "split": (P.good_from_raw, P.RIDE_ENVELOPE_SPLIT_SQL),
+    "bad": (lambda s, f: RS.bad_messages(P.parsed_from_raw(s, f)), P.RIDE_BAD_MESSAGES_SQL),
+    "drivers": (lambda s, f: RS.latest_drivers(RS.driver_versions(P.good_from_raw(s, f)))
+                .select(*RS.DRIVER_COLUMNS), P.DRIVERS_CURRENT_SQL),
+    "users": (lambda s, f: RS.latest_users(RS.user_versions(P.good_from_raw(s, f)))
+              .select(*RS.USER_COLUMNS), P.USERS_CURRENT_SQL),
+    "unified": (P.unified_users_from_raw, P.UNIFIED_USERS_SQL),
+    "overlaps": (P.driver_validity_overlaps_from_raw, P.DRIVER_VALIDITY_OVERLAPS_SQL),
 }
 
 
