@@ -139,3 +139,11 @@ def test_paginated_backfill(spark):
     # d3 landed before the failing date; a resumed run skips it and d1, d2.
     again = paginated.backfill_sales(spark, ["d1", "d2", "d3"], _Flaky(), f"{d}/raw")
     assert again.count() == 12
+
+
+def test_command_line_job(spark):
+    from stratalake.__main__ import main
+    from tests.conftest import data_dir
+    out = _tmp() + "/films"
+    main(["plans.rentals.films_per_category_from_raw", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["category", "film_count"]
