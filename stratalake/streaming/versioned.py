@@ -6,12 +6,12 @@ fixed number of buckets by a hash of the key, and a version rewrites only the bu
 change touches::
 
     <root>/versions/version=<n>/_bucket=<b>/part-*.parquet   buckets rewritten by version n
-    <root>/buckets/version=<n>/part-*.json                   bucket -> version holding it
     <root>/commits/version=<n>/part-*.json                   commit marker, written last
 
-The bucket map of a version lists, for every non-empty bucket, the version whose folder
-holds its rows; it has at most one row per bucket. A version becomes visible only once
-its marker exists, so a reader never sees a half-written table. Versions are numbered by
+The commit marker of a version is its bucket map: for every non-empty bucket, the
+version whose folder holds its rows (at most one row per bucket, in one file). A version
+becomes visible only once its marker exists, so a reader never sees a half-written
+table. Versions are numbered by
 the micro-batch id that produced them, which makes a replayed batch recognisable: its
 version is already committed and the batch is skipped. Older versions stay readable.
 """
@@ -89,10 +89,13 @@ class VersionedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def _publish(self, version: int, batch: int | None) -> None:
-        marker = self.spark.range(1).select(
-            F.lit(batch if batch is not None else version).cast("bigint").alias("batch"))
-        marker.write.mode("overwrite").json(f"{self.root}/commits/{_vname(version)}")
+    def _publish(self, version: int, batch: int | None, mapping: dict[int, int]) -> None:
+        """Write the commit marker of ``version``: its bucket map, as one file (a single
+        row without a bucket for an empty table)."""
+        b = int(batch if batch is not None else version)
+        rows = [(b, k, v) for k, v in sorted(mapping.items())] or [(b, None, None)]
+        self.spark.createDataFrame(rows, "batch bigint, bucket int, data_version bigint") \
+            .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{_vname(version)}")
 
     # ------------------------------------------------------------------ buckets
     def bucket_of(self, df: DataFrame) -> Column:
@@ -102,7 +105,7 @@ class VersionedTable:
     def bucket_map(self, version: int) -> dict[int, int]:
         """Bucket -> version holding it, for ``version`` (at most one entry per bucket)."""
         rows = self.spark.read.schema("bucket int, data_version bigint").json(
-            f"{self.root}/buckets/{_vname(version)}").collect()
+            f"{self.root}/commits/{_vname(version)}").where(F.col("bucket").isNotNull()).collect()
         return {int(r.bucket): int(r.data_version) for r in rows}
 
     def buckets_hit(self, keys: DataFrame) -> list[int]:
@@ -159,10 +162,7 @@ class VersionedTable:
             written = set()
         mapping = {b: dv for b, dv in previous.items() if b not in hit}
         mapping.update({b: int(version) for b in written})
-        entries = [(b, dv) for b, dv in sorted(mapping.items())]
-        self.spark.createDataFrame(entries, "bucket int, data_version bigint").coalesce(1) \
-            .write.mode("overwrite").json(f"{self.root}/buckets/{_vname(version)}")
-        self._publish(version, batch)
+        self._publish(version, batch, mapping)
         return True
 
     def commit(self, df: DataFrame, version: int, batch: int | None = None,
@@ -181,8 +181,5 @@ class VersionedTable:
                              self.spark.read.parquet(folder).select(BUCKET).distinct().collect())
         except AnalysisException:
             written = []
-        self.spark.createDataFrame([(b, int(version)) for b in written],
-                                   "bucket int, data_version bigint").coalesce(1) \
-            .write.mode("overwrite").json(f"{self.root}/buckets/{_vname(version)}")
-        self._publish(version, batch)
+        self._publish(version, batch, {b: int(version) for b in written})
         return True
