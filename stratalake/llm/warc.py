@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalake.llm.common import read_corpus, record_batch
+from stratalake.llm.common import read_corpus, record_batch, saved
 from stratalake.session import run_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -119,11 +119,13 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
 
 
 def resolved_records(records: DataFrame) -> DataFrame:
-    """Records with the page, size, digest and payload of the response a revisit names."""
-    responses = records.where("record_type = 'response'").groupBy(
+    """Records with the page, size and digest of the response a revisit names. The responses
+    are stored first: a plain join is one whose partitions Spark can split when most of the
+    archive revisits one page."""
+    responses = saved(records.where("record_type = 'response'").groupBy(
         F.col("record_id").alias("_id")).agg(
         F.first("page_id").alias("_page"), F.first("payload_bytes").alias("_bytes"),
-        F.first("payload_digest").alias("_digest"))
+        F.first("payload_digest").alias("_digest")), "warc-responses")
     joined = records.join(responses, F.col("refers_to_record") == F.col("_id"), "left")
     return joined.select(
         "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
@@ -135,4 +137,5 @@ def page_archives_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as deduplicated archives and read back."""
     path = run_folder(spark, "warc")
     write_archives(resolve_revisits(read_corpus(spark, folder, "pages")), path)
-    return resolved_records(read_archives(spark, path, keep_payload=False))
+    records = saved(read_archives(spark, path, keep_payload=False).drop("payload"), "warc-records")
+    return resolved_records(records)
