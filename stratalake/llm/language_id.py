@@ -86,7 +86,7 @@ def windows(text: bytes, size: int, overlap: int = 3) -> np.ndarray:
 
 
 def train(texts: list[str], languages: list[str], window: int = 160, n_filters: int = 16,
-          widths: tuple[int, ...] = (2, 3, 4), epochs: int = 6, batch: int = 128, rate: float = 0.01,
+          widths: tuple[int, ...] = (2, 3, 4), epochs: int = 10, batch: int = 128, rate: float = 0.01,
           seed: int = 0) -> ByteNetwork:
     """Fit a network with Adam. Each epoch shows each text through a window at a random place,
     a third of them cut short so that brief texts are known too."""
@@ -136,7 +136,7 @@ def train(texts: list[str], languages: list[str], window: int = 160, n_filters:
     return net
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 2_000, max_chars: int = 2_000,
+def fit_languages(labelled: DataFrame, texts_per_language: int = 1_000, max_chars: int = 2_000,
                   seed: int = 0) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (text, lang), from at most
     ``texts_per_language`` texts of each, chosen by hash, and ``max_chars`` characters from a
