@@ -12,6 +12,7 @@ a group of copies costs one answer per document and not one per pair.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -74,20 +75,48 @@ def _first_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, sketches = [], [], [], []
             for s in shingle_sets(batch, size):
                 n = len(s)
                 sizes.append(n)
                 keys.append(set_key(s) if n else None)
+                sketches.append(parity_sketch(s))
                 count = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((s, level[(s >> np.uint64(44)).astype(np.int64)]))[:count]
                 rare.append(s[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "key", "rare"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "key", "rare", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key long, rare array<long>")
+        run, "doc_id long, n_shingles long, key long, rare array<long>, sketch binary")
+
+
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash value modulo a power of two near the set's size: whether an odd number
+    of shingles has it. Two sets differ in at least as many shingles as their sketches in bits."""
+    bits = max(64, 1 << int(len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link to any other of the group, judged by their sketches. Sets that are
+    linked are never ruled out."""
+    width = min(map(len, sketches))
+    # Halves of a longer sketch, combined by exclusive or, give the shorter one.
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8)) for s in sketches])
+    kept = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not kept[i]:
+            apart = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes + sizes[i])
+            near[i] = False
+            if near.any():
+                kept[i] = True
+                kept |= near
+    return kept
 
 
 class InvertedLists:
@@ -155,10 +184,27 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     firsts = saved(_first_shingles(docs, shingle_words, percent), "first-shingles")
     same = Window.partitionBy("shingle")
-    rows = firsts.where("key is not null").select(F.explode("rare").alias("shingle"), "key")
-    # The smallest key with a rare shingle heads the group of all that have it.
+    # Linked sets differ in size by the threshold at most, so they are in the same or in
+    # neighbouring size classes; each set also joins the class above its own.
+    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9)
+    classes = F.array(size_class, size_class + 1) if percent < 100 else F.array(F.col("n_shingles"))
+    rows = firsts.where("key is not null").select(
+        "key", F.explode(classes).alias("class"), "rare").select(
+        "key", F.explode(F.transform("rare", lambda s: F.xxhash64(s, "class"))).alias("shingle"))
+    # The smallest key with a rare shingle in a size class heads the group of all that have it;
+    # small sketches of the sets then rule out most that merely share a passage.
     groups = saved(rows.select("key", F.min("key").over(same).alias("head"), F.max("key").over(same).alias("last"))
                    .where("head <> last").select("head", "key").distinct(), "shingle-groups")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, "head"):
+            near = may_link(group.column("sketch").to_pylist(), group.column("n_shingles").to_numpy(), percent)
+            yield from group.select(["head", "key"]).filter(pa.array(near)).to_batches()
+
+    sketches = firsts.where("key is not null").groupBy("key").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    groups = saved(groups.join(sketches, "key").repartition("head").sortWithinPartitions("head").mapInArrow(
+        select, "head long, key long"), "near-groups")
     readers = firsts.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(
         groups.groupBy("key").agg(F.collect_list("head").alias("heads")), "key")
 
