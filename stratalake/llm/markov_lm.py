@@ -115,19 +115,21 @@ def log10_likelihoods(model: MarkovModel, classes: np.ndarray, lengths: np.ndarr
 
 def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray
                     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and emissions of the sequences (the E step)."""
+    """Expected first states, moves and emissions of the sequences (the E step), in single
+    precision: each step is scaled anew, so errors don't build up."""
+    model = MarkovModel(*(np.asarray(x, np.float32) for x in (model.start, model.moves, model.emit)))
     order, alive = by_step(lengths)
     starts = (np.cumsum(lengths) - lengths)[order]
     seen = [classes[starts[:n] + t] for t, n in enumerate(alive)]
-    emit = [model.emit[c] for c in seen]
-    forward, a = [], None
+    emit = [np.take(model.emit, c, axis=0) for c in seen]
+    forward, a, ones = [], None, np.ones(len(model.start), np.float32)
     for t, n in enumerate(alive):
         a = (model.start if a is None else a[:n] @ model.moves) * emit[t]
-        scale = a.sum(axis=1, keepdims=True)
+        scale = (a @ ones)[:, None]
         a = a / scale
         emit[t] /= scale
         forward.append(a)
-    moves, states, b = np.zeros_like(model.moves), [], np.ones_like(forward[-1])
+    moves, states, b = np.zeros(model.moves.shape), [], np.ones_like(forward[-1])
     for t in range(len(alive) - 1, -1, -1):
         if t + 1 < len(alive):
             ahead = b * emit[t + 1]
@@ -161,11 +163,12 @@ def baum_welch(blocks: DataFrame, n_states: int, n_classes: int, iterations: int
             # Rows below the classes: first states, then moves.
             total = np.zeros((n_classes + 1 + n_states, n_states))
             for batch in batches:
-                for row in batch.to_pylist():
-                    chosen, pieces = training_pieces(np.array(row["lengths"]), np.array(row["held"]))
+                for lengths, held, tokens, classes in zip(*batch.columns):
+                    chosen, pieces = training_pieces(
+                        lengths.values.to_numpy(), held.values.to_numpy(zero_copy_only=False))
                     if len(pieces):
-                        classes = np.array(row["classes"])[np.frombuffer(row["tokens"], np.int32)[chosen]]
-                        first, moves, emitted = expected_counts(model, classes, pieces)
+                        seen = classes.values.to_numpy()[np.frombuffer(tokens.as_buffer(), np.int32)[chosen]]
+                        first, moves, emitted = expected_counts(model, seen, pieces)
                         total += np.concatenate([emitted, first[None], moves])
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
