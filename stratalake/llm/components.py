@@ -20,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = saved(both.groupBy("a").agg(F.min("b").alias("m")), "least")
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
         large = both.join(least, "a").where("b > a").select(
             F.col("b").alias("a"), F.least("a", "m").alias("b")).unionByName(
             both.join(least, "a").where("b < a").select("a", "b")).where("a <> b").distinct()
         large = saved(large, "large-star")
-        lowest = saved(large.groupBy("a").agg(F.min("b").alias("m")), "lowest")
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             lowest.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
         star = saved(small, "small-star")
