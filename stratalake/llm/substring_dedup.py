@@ -139,10 +139,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A text that loses nothing stays as it is; of others the kept words remain, joined by single
     spaces. Null texts stay null. Rows that share a doc_id count as one document."""
-    keyed = docs.drop("n_words", "n_removed").withColumn("doc", _order(F.col("doc_id")))
-    repeats = saved(repeated_windows(keyed.select("doc", "text"), window), "repeats")
-    columns = [c for c in keyed.columns if c != "doc"]
-    joined = keyed.join(repeats, "doc", "left").select(*columns, F.col("starts").alias("_starts"))
+    keyed = docs.drop("n_words", "n_removed").withColumn("_doc", _order(F.col("doc_id")))
+    repeats = saved(repeated_windows(keyed.select(F.col("_doc").alias("doc"), "text"), window), "repeats").select(
+        F.col("doc").alias("_doc"), F.col("starts").alias("_starts"))
+    columns = [c for c in keyed.columns if c != "_doc"]
+    joined = keyed.join(repeats, "_doc", "left").select(*[F.col(f"`{c}`") for c in columns], "_starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
