@@ -54,10 +54,10 @@ def parse_date(c, patterns=("yyyy-MM-dd",)) -> Column:
 
 
 def parse_local_datetime(c) -> Column:
-    """ISO local date-time text (yyyy-MM-ddTHH:mm:ss, optional fraction) as timestamp_ntz."""
+    """ISO local date-time text (yyyy-MM-ddTHH:mm:ss) as timestamp_ntz, the same in any session time zone."""
     v = _col(c)
-    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-    return F.when(v.rlike(shape), F.try_to_timestamp(F.regexp_replace(v, "T", " ")).cast("timestamp_ntz"))
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    return F.when(v.rlike(shape), v.try_cast("timestamp_ntz"))
 
 
 def whole_years_between(start, end) -> Column:

@@ -30,13 +30,13 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
 
 
 def global_index(df: DataFrame, order_by: Sequence[Column], index_name: str = "_index",
-                 rows_per_partition: int = 2_000_000, max_partitions: int = 100_000,
+                 rows_per_partition: int = 2_000_000,
                  n_rows: int | None = None) -> DataFrame:
     """``df`` with a 0-based bigint ``index_name`` giving each row's position in
     ``order_by``. ``order_by`` must end in a unique tie-break for the index to be
     deterministic."""
     n = df.count() if n_rows is None else n_rows
-    parts = max(1, min(max_partitions, math.ceil(n / max(1, rows_per_partition))))
+    parts = max(1, math.ceil(n / max(1, rows_per_partition)))
     # A row id as the last sort key lets the range partitioner split rows that are
     # equal in every ordering key, so even a value shared by a third of the rows is
     # spread over many partitions. Rows equal in all keys are interchangeable.

@@ -74,5 +74,7 @@ def date_spine(spark: SparkSession, datepart: str, start_date: str, end_date: st
     steps = F.timestamp_diff(datepart.upper(), F.lit(start).cast("timestamp_ntz"),
                             F.lit(end).cast("timestamp_ntz"))
     n = spark.range(1).select(steps.alias("n")).first()["n"]
-    return spark.range(0, max(int(n), 0)).select(
-        F.timestamp_add(datepart.upper(), F.col("id"), F.lit(start).cast("timestamp_ntz")).alias(col))
+    # A last, incomplete step still starts before the end.
+    return spark.range(0, max(int(n) + 1, 0)).select(
+        F.timestamp_add(datepart.upper(), F.col("id"), F.lit(start).cast("timestamp_ntz")).alias(col)).where(
+        F.col(col) < F.lit(end).cast("timestamp_ntz"))

@@ -22,9 +22,9 @@ def unit_draw(seed: int, *identity) -> Column:
 
 
 def with_file_row_identity(df: DataFrame, name: str = "_row_identity") -> DataFrame:
-    """Attach a stable row identity (source file and row position) to a freshly read
+    """Attach a stable row identity (name of its file and row position, so a copied folder gives the same sample) to a freshly read
     file-based DataFrame, for use as the sampling identity."""
-    return df.withColumn(name, F.concat_ws(":", F.col("_metadata.file_path"),
+    return df.withColumn(name, F.concat_ws(":", F.col("_metadata.file_name"),
                                            F.col("_metadata.row_index").cast("string")))
 
 

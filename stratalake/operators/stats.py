@@ -21,8 +21,9 @@ def _names(cols) -> list[str]:
 def quantiles_approx(df: DataFrame, column: str, probs: Sequence[float], names: Sequence[str],
                      keys=None, rel_err: float = 0.01) -> DataFrame:
     """Approximate quantiles: each result is a value of the group whose rank is within
-    ``rel_err * n`` of the exact rank (no interpolation). One sketch per group."""
-    accuracy = max(1, int(round(1.0 / rel_err)))
+    ``rel_err * n`` of the exact rank (no interpolation). One sketch per group, kept a
+    hundred times finer than asked for, since merged sketches add up their errors."""
+    accuracy = max(1, int(round(100.0 / rel_err)))
     q = F.percentile_approx(column, list(probs), accuracy)
     keys = _names(keys)
     agg = (df.groupBy(*keys) if keys else df).agg(q.alias("_q"))

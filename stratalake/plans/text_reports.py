@@ -35,7 +35,7 @@ def document_line_stats(docs: DataFrame) -> DataFrame:
 
 
 def document_line_stats_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return document_line_stats(read_table(spark, folder, "documents", spread=True))
+    return document_line_stats(read_table(spark, folder, "documents"))
 
 
 def word_count_split(docs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def word_count_split(docs: DataFrame) -> DataFrame:
 
 
 def word_count_split_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_split(read_table(spark, folder, "documents", spread=True))
+    return word_count_split(read_table(spark, folder, "documents"))
 
 
 def word_count_letters(docs: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def word_count_letters(docs: DataFrame) -> DataFrame:
 
 
 def word_count_letters_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_letters(read_table(spark, folder, "documents", spread=True))
+    return word_count_letters(read_table(spark, folder, "documents"))
 
 
 def text_line_stats(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -75,7 +75,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def document_corpus_line_stats_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-corpus line count, longest line and total characters over all documents."""
-    return text_line_stats(document_lines(read_table(spark, folder, "documents", spread=True)))
+    return text_line_stats(document_lines(read_table(spark, folder, "documents")))
 
 
 # --------------------------------------------------------------- reference SQL (DuckDB)

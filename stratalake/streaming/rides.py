@@ -161,16 +161,13 @@ class RideTables:
         batch are skipped, so a replayed batch changes nothing."""
         from pyspark import StorageLevel
 
-        from stratalake.sources.tables import spread_small_input
-
         keep = StorageLevel.MEMORY_AND_DISK
         tables = {"rides": self.rides, "by_driver": self.rides_by_driver, "totals": self.totals,
                   "drivers": self.drivers, "users": self.users}
         state = {name: t.state_before(batch_id) for name, t in tables.items()}
         log = f"batch={int(batch_id):020d}"
         # The batch is parsed once and kept for its two logs.
-        parsed = parse_envelopes(decode_messages(
-            spread_small_input(messages, ["partition", "offset"]))).persist(keep)
+        parsed = parse_envelopes(decode_messages(messages)).persist(keep)
         try:
             bad_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/bad_messages/{log}")
             good_messages(parsed).write.mode("overwrite").parquet(f"{self.root}/good_messages/{log}")
@@ -207,7 +204,9 @@ class RideTables:
             # than what the batch carries), and the drivers whose totals can change: each
             # such ride's current driver and its previous driver.
             now = self.rides.read(batch_id, ride_hit)
-            winners = hold(now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
+            # A batch without a good message hits no bucket: there is nothing to read or move.
+            winners = new_rides if now is None else hold(
+                now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
             drivers = winners.select("driver_uuid")
             if old_rides is not None:
                 drivers = drivers.unionByName(old_rides.select("driver_uuid"))

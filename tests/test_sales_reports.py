@@ -60,7 +60,7 @@ def test_quartiles_approx_rank_bound(spark):
             v = getattr(got[product], col)
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_samples_laws(spark):
