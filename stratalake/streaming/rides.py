@@ -19,11 +19,11 @@ MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset
                   "timestamp timestamp_ntz")
 
 # One polled event: a ride with its driver and rider.
-EVENT_SCHEMA = (
-    "ride struct<ride_uuid: string, user_uuid: string, driver_uuid: string, distance: double, "
-    "price: double>, driver struct<driver_uuid: string, name: string, surname: string, "
+EVENT_FIELDS = (
+    "ride: struct<ride_uuid: string, user_uuid: string, driver_uuid: string, distance: double, "
+    "price: double>, driver: struct<driver_uuid: string, name: string, surname: string, "
     "car_uuid: string, effective_from: string, expiry_date: string>, "
-    "user struct<user_uuid: string, name: string, surname: string, is_driver: boolean>")
+    "user: struct<user_uuid: string, name: string, surname: string, is_driver: boolean>")
 
 ORDER = ["timestamp", "partition", "offset"]
 
@@ -68,10 +68,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_envelopes(decoded: DataFrame) -> DataFrame:
-    """Parsed event next to the message, with ``is_good``: the value is a JSON object
-    holding ride, driver and user objects with their ids."""
-    e = F.from_json("value_text", EVENT_SCHEMA)
-    parsed = decoded.withColumn("_e", e)
+    """Parsed event next to the message, with ``is_good``: the value is one JSON object, with
+    nothing after it, holding ride, driver and user objects with their ids."""
+    # The parser stops after the first object, so the value is set inside another one, whose
+    # last field is reached only if the value ends where its object does.
+    whole = F.from_json(F.concat(F.lit('{"event":'), "value_text", F.lit(',"ended":true}')),
+                        f"event struct<{EVENT_FIELDS}>, ended boolean")
+    parsed = decoded.withColumn("_w", whole).withColumn("_e", F.when(F.col("_w.ended"), F.col("_w.event"))).drop("_w")
     good = (F.col("_e.ride.ride_uuid").isNotNull() & F.col("_e.driver.driver_uuid").isNotNull()
             & F.col("_e.user.user_uuid").isNotNull())
     return parsed.withColumn("is_good", F.coalesce(good, F.lit(False)))
@@ -88,7 +91,9 @@ def good_messages(parsed: DataFrame) -> DataFrame:
         F.col("_e.driver.effective_from").alias("effective_from"),
         F.col("_e.driver.expiry_date").alias("expiry_date"),
         F.col("_e.user.name").alias("rider_name"), F.col("_e.user.surname").alias("rider_surname"),
-        F.col("_e.user.is_driver").alias("is_driver"))
+        F.col("_e.user.is_driver").alias("is_driver"),
+        F.col("_e.driver.driver_uuid").alias("profile_driver_uuid"),
+        F.col("_e.user.user_uuid").alias("profile_user_uuid"))
 
 
 def bad_messages(parsed: DataFrame) -> DataFrame:
@@ -103,13 +108,15 @@ def ride_versions(good: DataFrame) -> DataFrame:
 
 
 def driver_versions(good: DataFrame) -> DataFrame:
-    return good.select("driver_uuid", F.col("driver_name").alias("name"),
+    """Driver rows, each under the id that the driver's own record states."""
+    return good.select(F.col("profile_driver_uuid").alias("driver_uuid"), F.col("driver_name").alias("name"),
                        F.col("driver_surname").alias("surname"), "car_uuid", "effective_from",
                        "expiry_date", "timestamp", "partition", "offset")
 
 
 def user_versions(good: DataFrame) -> DataFrame:
-    return good.select(F.col("user_uuid"), F.col("rider_name").alias("name"),
+    """User rows, each under the id that the user's own record states."""
+    return good.select(F.col("profile_user_uuid").alias("user_uuid"), F.col("rider_name").alias("name"),
                        F.col("rider_surname").alias("surname"), "is_driver",
                        "timestamp", "partition", "offset")
 

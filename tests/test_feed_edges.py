@@ -7,7 +7,8 @@ import json
 
 from stratalake.functions.dates import parse_local_datetime
 from stratalake.operators.reshape import date_spine
-from stratalake.streaming.rides import RideTables
+from stratalake.streaming.rides import (RideTables, decode_messages, driver_versions, good_messages, parse_envelopes,
+                                        user_versions)
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
 
@@ -32,6 +33,20 @@ def test_batches_without_a_good_message_change_nothing(spark, tmp_path):
     assert [tuple(r) for r in tables.totals.read(3).select("driver_uuid", "total_distance").collect()] == [("d", 5.0)]
 
 
+def test_only_whole_objects_are_good_and_profiles_keep_their_own_ids(spark):
+    event = json.loads(ride(1.0))
+    event["driver"]["driver_uuid"], event["user"]["user_uuid"] = "d2", "u2"
+    values = [json.dumps(event), ride(1.0) + " tail", ride(1.0) + ride(2.0), ride(1.0) + "," + ride(2.0), "[]", "",
+              " " + ride(1.0) + "\n"]
+    parsed = parse_envelopes(decode_messages(spark.createDataFrame([message(*v) for v in enumerate(values)], SCHEMA)))
+    good = good_messages(parsed)
+    assert sorted(r.offset for r in good.collect()) == [0, 6]
+    first = good.where("offset = 0")
+    assert (first.first().driver_uuid, first.first().user_uuid) == ("d", "u")
+    assert driver_versions(first).first().driver_uuid == "d2"
+    assert user_versions(first).first().user_uuid == "u2"
+
+
 def test_month_calendar_holds_the_last_started_month(spark):
     assert date_spine(spark, "month", "2018-01-15", "2018-03-01").count() == 2
     assert date_spine(spark, "month", "2018-01-01", "2018-03-01").count() == 2

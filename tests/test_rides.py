@@ -23,7 +23,7 @@ CASES = {
     "corr": (P.ride_distance_price_corr_from_raw, P.RIDE_DISTANCE_PRICE_CORR_SQL),
     "offsets": (P.ride_offset_sequence_check_from_raw, P.RIDE_OFFSET_SEQUENCE_CHECK_SQL),
     "decode": (lambda s, f: RS.decode_messages(read_table(s, f, "ride_messages")), P.RIDE_MESSAGE_DECODE_SQL),
-    "split": (P.good_from_raw, P.RIDE_ENVELOPE_SPLIT_SQL),
+    "split": (lambda s, f: P.good_from_raw(s, f).select(*RS.GOOD_COLUMNS), P.RIDE_ENVELOPE_SPLIT_SQL),
     "bad": (lambda s, f: RS.bad_messages(P.parsed_from_raw(s, f)), P.RIDE_BAD_MESSAGES_SQL),
     "drivers": (lambda s, f: RS.latest_drivers(RS.driver_versions(P.good_from_raw(s, f)))
                 .select(*RS.DRIVER_COLUMNS), P.DRIVERS_CURRENT_SQL),
