@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratalake.operators.ordering import global_index, ntile_from_index
@@ -265,17 +265,16 @@ def encode_one_hot(df: DataFrame, column: str, categories: Sequence[str] | None
 def encode_rare(df: DataFrame, column: str, cutoff: float = 0.05, out: str | None = None,
                 other: str = "Other") -> DataFrame:
     """Values whose share of all rows (NULL rows counted in the total) is strictly below
-    ``cutoff`` become ``other``; NULL stays NULL. The per-value counts table is small
-    (one row per distinct value) and joined back."""
+    ``cutoff`` become ``other``; NULL stays NULL. At most 1/cutoff values can reach the
+    cutoff; they are fetched and compared as literals, however many distinct values there are."""
     out = out or f"{column}_encoded"
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    shares = counts.select(F.col(column).alias("_v"),
-                           (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("_share"))
-    rare = shares.where(F.col("_v").isNotNull() & (F.col("_share") < F.lit(float(cutoff)))) \
-        .select("_v", F.lit(True).alias("_rare"))
-    j = df.join(rare, df[column] == rare["_v"], "left")
-    return j.withColumn(out, F.when(F.col("_rare"), F.lit(other)).otherwise(F.col(column))) \
-        .drop("_v", "_rare")
+    if cutoff <= 0:
+        return df.withColumn(out, F.col(column))
+    total = df.count()
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = [r["_v"] for r in counts.where(F.col("_n") / F.lit(total) >= F.lit(float(cutoff))).collect()]
+    return df.withColumn(out, F.when(F.col(column).isNull() | F.col(column).isin(frequent), F.col(column))
+                         .otherwise(F.lit(other)))
 
 
 # ------------------------------------------------------------------- imputers
