@@ -86,8 +86,9 @@ def sales_rejects(bronze: DataFrame) -> DataFrame:
 
 def csv_text_options(null_value: str | None = None) -> dict:
     """Options that read CSV fields exactly as written: no trimming, empty stays empty.
+    Each row is one line, so that large files are split over many tasks.
     Files that mark NULL with a token (such as \\N) pass it as ``null_value``."""
-    return dict(header=True, multiLine=True, escape='"', mode="PERMISSIVE",
+    return dict(header=True, escape='"', mode="PERMISSIVE",
                 nullValue=null_value if null_value is not None else "\u0000",
                 emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 

@@ -125,7 +125,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: str, header: bool = T
     declared = StructType.fromDDL(schema)
     as_text = ", ".join(f"`{f.name}` string" for f in declared.fields)
     raw = (spark.read.schema(as_text)
-           .options(header=header, enforceSchema=True, multiLine=True, escape='"').csv(path))
+           .options(header=header, enforceSchema=True, escape='"').csv(path))
     cols = []
     for f in declared.fields:
         v = F.nullif(F.col(f"`{f.name}`"), F.lit(""))
