@@ -183,14 +183,16 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     doc_id are one document for the search: they end up in the component of all their texts."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     firsts = saved(_first_shingles(docs, shingle_words, percent), "first-shingles")
-    same = Window.partitionBy("shingle")
     # Linked sets differ in size by the threshold at most, so they are in the same or in
-    # neighbouring size classes; each set also joins the class above its own.
-    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9)
-    classes = F.array(size_class, size_class + 1) if percent < 100 else F.array(F.col("n_shingles"))
+    # neighbouring size classes; each set also joins the class above its own. It does so after
+    # the shuffle, which moves a shingle once.
+    own_class = (F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9)
+                 if percent < 100 else F.col("n_shingles"))
+    classes = F.array("class", F.col("class") + 1) if percent < 100 else F.array("class")
     rows = firsts.where("key is not null").select(
-        "key", F.explode(classes).alias("class"), "rare").select(
-        "key", F.explode(F.transform("rare", lambda s: F.xxhash64(s, "class"))).alias("shingle"))
+        "key", own_class.alias("class"), F.explode("rare").alias("shingle")).repartition("shingle").select(
+        "key", "shingle", F.explode(classes).alias("class"))
+    same = Window.partitionBy("shingle", "class")
     # The smallest key with a rare shingle in a size class heads the group of all that have it;
     # small sketches of the sets then rule out most that merely share a passage.
     groups = saved(rows.select("key", F.min("key").over(same).alias("head"), F.max("key").over(same).alias("last"))
@@ -212,22 +214,22 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
         for batch in batches:
             found = list(shingle_sets(batch, shingle_words))
             whole = pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("heads"), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["key", "heads", "shingles"])
+                [batch.column("head"), batch.column("key"), pa.array([s.tobytes() for s in found], pa.binary())],
+                names=["head", "key", "shingles"])
             # Where a doc_id is repeated, only the text that the key was made from counts.
             yield whole.filter(pa.array([set_key(s) == key for s, key in zip(found, batch.column("key").to_pylist())],
                                         pa.bool_()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "head"):
+        for group in runs(sets(batches), "head"):
             keys = group.column("key").to_numpy()
             first = linked_groups([np.frombuffer(s.as_py(), np.uint64) for s in group.column("shingles")], percent)
             linked = np.flatnonzero(first != np.arange(len(first)))
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[first[linked]])], names=["a", "b"])
 
-    members = docs.where("text is not null").join(readers, "doc_id").select("key", "heads", "text").mapInArrow(
-        sets, "key long, heads array<long>, shingles binary").select(
-        F.explode("heads").alias("head"), "key", "shingles")
+    # Texts move to their groups, as they take less room than their sets.
+    members = docs.where("text is not null").join(readers, "doc_id").select(
+        F.explode("heads").alias("head"), "key", "text")
     edges = members.repartition("head").sortWithinPartitions("head", "key").mapInArrow(search, "a long, b long")
     parts = saved(connected_components(edges), "components")
     placed = firsts.select("doc_id", "n_shingles", "key").join(
