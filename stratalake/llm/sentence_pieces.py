@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stratalake.llm.common import read_corpus, texts_of
 
-SPACE = "▁"  # stands for a space inside pieces
+SPACE = "▁"  # stands for a space in the vocabulary file
 UNKNOWN_PENALTY = 10.0
 
 
@@ -32,84 +33,98 @@ class PieceVocabulary:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         self.byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.pieces = {model.id_to_piece(i): (model.get_score(i), i) for i in ids
+        self.pieces = {model.id_to_piece(i).replace(SPACE, " "): i for i in ids
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.unknown_id = model.unk_id()
         self.longest = max(map(len, self.pieces))
-        self.unknown_score = min(s for s, _ in self.pieces.values()) - UNKNOWN_PENALTY
-        self.bytes_of = {i: p.replace(SPACE, " ").encode() for p, (_, i) in self.pieces.items()}
-        self.bytes_of |= {i: bytes([b]) for b, i in self.byte_ids.items()}
+        scores = {p: model.get_score(i) for p, i in self.pieces.items()}
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        # The score of each piece, and no chance for what only ends one (a single character can
+        # stand for itself). Text that is not in here ends no piece, whatever comes before it.
+        endings = {p[i:] for p in scores for i in range(len(p))}
+        self.endings = {e: self.unknown_score if len(e) == 1 else -np.inf for e in endings} | scores
+        self.bytes_of = np.full(model.get_piece_size(), b"", object)
+        for piece, i in self.pieces.items():
+            self.bytes_of[i] = piece.encode()
+        for byte, i in self.byte_ids.items():
+            self.bytes_of[i] = bytes([byte])
         # Where a new word starts no piece can continue, if no piece has a space after other text.
-        self.splits = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
+        self.splits = not any(re.search("[^ ] ", p) for p in self.pieces)
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, piece: str) -> Iterable[int]:
-        if piece in self.pieces:
-            return (self.pieces[piece][1],)
-        if self.byte_ids:
-            return [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return (self.unknown_id,)
-
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the best segmentation, as soon as they are certain. On equal scores the
         longer last piece wins. Characters outside the vocabulary become bytes."""
-        window, begin = "", 0  # the text not yet given out, and the position at which it starts
-        score, back = {0: 0.0}, {}
-        end = 0
-        for end, character in enumerate(characters, 1):
+        ending, unknown, longest = self.endings.get, self.unknown_score, self.longest
+        # Text not yet given out; for each place in it the best score and where its last piece starts.
+        window, scores, back, end = "", [0.0], [0], 0
+        check = 2 * longest
+        for character in characters:
             window += character
-            best = None
-            for start in range(max(begin, end - self.longest), end):
-                piece = window[start - begin:]
-                value = self.pieces[piece][0] if piece in self.pieces else (
-                    self.unknown_score if start == end - 1 else None)
-                if value is not None and (best is None or score[start] + value > best):
-                    best, back[end] = score[start] + value, start
-            score[end] = best
-            score.pop(end - self.longest - 1, None)
-            if end - begin >= 2 * self.longest:
-                paths = set(range(end - self.longest + 1, end + 1))
+            start = last = end
+            end += 1
+            value = ending(character)
+            best = scores[start] + (unknown if value is None else value)
+            while start and value is not None:
+                start -= 1
+                value = ending(window[start:])
+                if value is not None and scores[start] + value >= best:
+                    best, last = scores[start] + value, start
+            scores.append(best)
+            back.append(last)
+            if end >= check:
+                paths = set(range(end - longest + 1, end + 1))
                 while len(paths) > 1:  # follow the furthest path back until all have met
-                    last = max(paths)
-                    paths.remove(last)
-                    paths.add(back[last])
+                    furthest = max(paths)
+                    paths.remove(furthest)
+                    paths.add(back[furthest])
                 meeting = paths.pop()
-                if meeting > begin:
-                    yield from self._trace(window, begin, meeting, back)
-                    for position in range(begin + 1, meeting + 1):
-                        del back[position]
-                    window, begin = window[meeting - begin:], meeting
-        yield from self._trace(window, begin, end, back)
-
-    def _trace(self, window: str, begin: int, end: int, back: dict[int, int]) -> Iterator[int]:
-        cuts = [end]
-        while cuts[-1] > begin:
-            cuts.append(back[cuts[-1]])
-        for stop, start in zip(cuts[-2::-1], cuts[:0:-1]):
-            yield from self._ids(window[start - begin:stop - begin])
+                if meeting:
+                    yield from self._trace(window, back, meeting)
+                    window, scores = window[meeting:], scores[meeting:]
+                    back = [max(place - meeting, 0) for place in back[meeting:]]
+                    end -= meeting
+                # Wait for as much text again, so that each character is followed back a few times only.
+                check = 2 * max(end, longest)
+        yield from self._trace(window, back, end)
+
+    def _trace(self, window: str, back: list[int], end: int) -> list[int]:
+        """The ids of the best pieces of the first ``end`` characters."""
+        ids = []
+        while end:
+            piece = window[back[end]:end]
+            end = back[end]
+            if piece in self.pieces:
+                ids.append(self.pieces[piece])
+            elif self.byte_ids:
+                ids += [self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
+            else:
+                ids.append(self.unknown_id)
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, which starts as if after a space. Words seen before are looked up."""
         if not text:
             return np.empty(0, np.int32)
-        marked = SPACE + text.replace(" ", SPACE)
+        spaced = " " + text
         if not self.splits:
-            return np.fromiter(self.stream(marked), np.int32)
+            return np.fromiter(self.stream(spaced), np.int32)
+        # Words without the space before them; further spaces belong to the word that follows.
+        words = [w[1:] for w in re.split("(?<=[^ ])(?= )", spaced)] if "  " in spaced else text.split(" ")
         if len(self.known) > 500_000:
             self.known.clear()
-        parts = []
-        for word in re.split(f"(?<=[^{SPACE}])(?={SPACE})", marked):
-            ids = self.known.get(word)
+        parts = list(map(self.known.get, words))
+        for place, ids in enumerate(parts):
             if ids is None:
-                ids = np.fromiter(self.stream(word), np.int32).tobytes()
+                word = words[place]
+                parts[place] = ids = array("i", self.stream(" " + word)).tobytes()
                 if len(word) <= 64:
                     self.known[word] = ids
-            parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids made by ``encode``."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(self.bytes_of[ids].tolist()).decode("utf-8", "surrogatepass")[1:]
 
 
 _vocabularies: dict[str, PieceVocabulary] = {}
@@ -146,7 +161,7 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
         pieces = vocabulary(model_file)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                texts = [pieces.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column("ids")]
+                texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in part.column("ids")]
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -136,18 +136,19 @@ def test_packed_ids_round_trip(docs, rows):
 
 def test_pieces_decode_to_the_text_and_score_best(rows):
     v = sentence_pieces.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    for text in [t for _, t, *_ in rows if t] + ["日本 😀  ok ", "x" * 100]:
+    for text in [t for _, t, *_ in rows if t] + ["日本 😀  ok ", "x" * 100, "▁a ▁", "a  b\n c", "=-" * 200]:
         ids = v.encode(text)
-        assert v.decode(ids.tolist()) == text
-        marked = "▁" + text.replace(" ", "▁")
-        assert list(v.stream(marked)) == ids.tolist()
+        assert v.decode(ids) == text
+        spaced = " " + text
+        assert list(v.stream(spaced)) == ids.tolist()
         best = [0.0]
-        for end in range(1, len(marked) + 1):
-            best.append(max(best[s] + (v.pieces[marked[s:end]][0] if marked[s:end] in v.pieces else v.unknown_score)
-                            for s in range(max(0, end - v.longest), end) if marked[s:end] in v.pieces or s == end - 1))
-        if all(c in v.pieces for c in marked):
-            names = {i: s for s, i in v.pieces.values()}
-            assert sum(names[i] for i in ids.tolist()) == pytest.approx(best[-1])
+        for end in range(1, len(spaced) + 1):
+            pieces = {s: spaced[s:end] for s in range(max(0, end - v.longest), end)}
+            best.append(max(best[s] + (v.endings[p] if p in v.pieces else v.unknown_score)
+                            for s, p in pieces.items() if p in v.pieces or s == end - 1))
+        if all(c in v.pieces for c in spaced):
+            names = {i: p for p, i in v.pieces.items()}
+            assert sum(v.endings[names[i]] for i in ids.tolist()) == pytest.approx(best[-1])
 
 
 def test_archives_give_every_page_back(spark, tmp_path):
