@@ -4,14 +4,14 @@ Each micro-batch of new raw files is cleaned with the silver rules. Output layou
 
     <root>/silver/purchase_date=<d>/ingest_batch=<b>/part-*.parquet
     <root>/rejects/ingest_batch=<b>/part-*.parquet
-    <root>/files/ingest_batch=<b>/part-*.parquet    raw files taken by batch b
+    <root>/folders/ingest_batch=<b>/part-*.parquet  raw folders taken by batch b
     <root>/commits/version=<b>/                      batch b is complete
 
 A batch writes only its own ``ingest_batch`` partitions (dynamic overwrite), so a
-replayed batch replaces exactly what its failed attempt may have left. A raw file
-(identified by its folder and file name) already taken by an earlier committed batch is
-skipped, so a folder delivered again changes nothing. Readers see committed batches
-only.
+replayed batch replaces exactly what its failed attempt may have left. A daily folder is
+taken once and as a whole, by the batch that sees its first file; it must be complete when
+it arrives. Files that turn up in it later, under whatever names, are a repeated delivery
+and change nothing. Readers see committed batches only.
 """
 
 from __future__ import annotations
@@ -32,19 +32,18 @@ def read_sales_folder_stream(spark: SparkSession, raw_root: str,
     reader = spark.readStream.schema(RAW_SCHEMA).options(**csv_text_options(null_value))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(raw_root)
-    return stream.select("folder_date", *BRONZE_SALES_COLUMNS,
-                         F.concat_ws("/", F.col("folder_date"),
-                                     F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-                         .alias("_source_file"))
+    return reader.csv(raw_root).select("folder_date", *BRONZE_SALES_COLUMNS)
 
 
 class SalesFolderSink:
-    """Applies micro-batches of raw sales rows to the silver and rejects folders."""
+    """Takes the daily folders of ``raw_root`` that micro-batches announce into the silver and
+    rejects folders under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, raw_root: str, root: str, null_value: str | None = None):
         self.spark = spark
+        self.raw_root = raw_root
         self.root = root.rstrip("/")
+        self.null_value = null_value
 
     def _committed(self) -> DataFrame | None:
         from pyspark.errors import AnalysisException
@@ -53,22 +52,27 @@ class SalesFolderSink:
         except AnalysisException:
             return None
 
-    def _taken_files(self, before_batch: int) -> DataFrame | None:
+    def _new_folders(self, rows: DataFrame, batch_id: int) -> list[str | None]:
+        """The daily folders of ``rows`` that no earlier batch has taken."""
+        seen = rows.select("folder_date").distinct()
         commits = self._committed()
-        if commits is None:
-            return None
-        done = commits.where(F.col("version") < before_batch).select(
-            F.col("version").alias("ingest_batch"))
-        files = self.spark.read.schema("_source_file string, ingest_batch bigint").parquet(
-            f"{self.root}/files")
-        return files.join(done, "ingest_batch", "left_semi").select("_source_file")
+        if commits is not None:
+            done = commits.where(F.col("version") < batch_id).select(F.col("version").alias("ingest_batch"))
+            taken = self.spark.read.schema("folder_date string, ingest_batch bigint").parquet(
+                f"{self.root}/folders").join(done, "ingest_batch", "left_semi")
+            seen = seen.join(taken, seen["folder_date"].eqNullSafe(taken["folder_date"]), "left_anti")
+        return [r.folder_date for r in seen.collect()]
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         commits = self._committed()
         if commits is not None and commits.where(F.col("version") == batch_id).limit(1).count():
             return
-        taken = self._taken_files(batch_id)
-        fresh = rows if taken is None else rows.join(taken, "_source_file", "left_anti")
+        new = self._new_folders(rows, batch_id)
+        wanted = F.col("folder_date").isin([d for d in new if d is not None])
+        if None in new:
+            wanted = wanted | F.col("folder_date").isNull()
+        fresh = (self.spark.read.schema(RAW_SCHEMA).options(**csv_text_options(self.null_value))
+                 .csv(self.raw_root).where(wanted).select("folder_date", *BRONZE_SALES_COLUMNS))
         tagged = tag_sales(fresh).withColumn("ingest_batch", F.lit(int(batch_id)).cast("bigint"))
         tagged.persist()
         try:
@@ -81,9 +85,10 @@ class SalesFolderSink:
                 "ingest_batch")
             (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("ingest_batch").parquet(f"{self.root}/rejects"))
-            (tagged.select("_source_file", "ingest_batch").distinct()
+            (self.spark.createDataFrame([(d, int(batch_id)) for d in new],
+                                        "folder_date string, ingest_batch bigint")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ingest_batch").parquet(f"{self.root}/files"))
+             .partitionBy("ingest_batch").parquet(f"{self.root}/folders"))
         finally:
             tagged.unpersist()
         marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("bigint").alias("batch"))
@@ -95,7 +100,7 @@ class SalesFolderSink:
         if commits is None:
             return df.limit(0)
         done = commits.select(F.col("version").alias("ingest_batch"))
-        return df.join(F.broadcast(done), "ingest_batch", "left_semi")
+        return df.join(done, "ingest_batch", "left_semi")
 
     def silver(self) -> DataFrame:
         schema = ("client_id bigint, product_name string, price decimal(18,2), purchase_date date, "
@@ -113,7 +118,7 @@ def run_sales_folder_stream(spark: SparkSession, raw_root: str, root: str, check
                             null_value: str | None = None) -> SalesFolderSink:
     """Process every raw folder present (available-now trigger) and stop; restarting
     with the same checkpoint resumes after the last committed batch."""
-    sink = SalesFolderSink(spark, root)
+    sink = SalesFolderSink(spark, raw_root, root, null_value)
     q = (read_sales_folder_stream(spark, raw_root, max_files_per_trigger, null_value).writeStream
          .foreachBatch(lambda df, bid: sink.apply_batch(df, bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -141,6 +141,63 @@ def test_paginated_backfill(spark):
     assert again.count() == 12
 
 
+class _BrokenSecondPage:
+    """Made-up API: date d2 fails at its second page once ``broken``."""
+
+    def __init__(self, price: str, broken: bool):
+        self.price, self.broken = price, broken
+
+    def fetch(self, date, page):
+        if self.broken and date == "d2" and page == 2:
+            return 500, None
+        return (200, [{"client": "1", "price": self.price}]) if page <= 2 else (404, None)
+
+
+def test_backfill_lands_all_dates_but_the_failing_one(spark):
+    raw = f"{_tmp()}/raw"
+    days = ["d1", "d2", "d3"]
+    paginated.backfill_sales(spark, days, _BrokenSecondPage("old", False), raw)
+    with pytest.raises(RuntimeError, match="date d2 page 2: status 500"):
+        paginated.backfill_sales(spark, days, _BrokenSecondPage("new", True), raw, resume=False)
+    landed = paginated.read_landed_sales(spark, raw).groupBy("sale_date", "price").count().collect()
+    assert sorted(map(tuple, landed)) == [("d1", "new", 2), ("d2", "old", 2), ("d3", "new", 2)]
+
+
+def test_pages_are_read_by_path_and_by_address(tmp_path):
+    page = tmp_path / "date=d1" / "page=1"
+    page.mkdir(parents=True)
+    (page / "part-0.txt").write_text('[{"client": "1"}]\n')
+    for root in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        assert paginated.FolderTransport(root).fetch("d1", 1) == (200, [{"client": "1"}])
+        assert paginated.FolderTransport(root).fetch("d1", 2) == (404, None)
+        with pytest.raises(FileNotFoundError):
+            paginated.FolderTransport(f"{root}/missing").fetch("d1", 1)
+
+
+def test_a_sales_folder_counts_once(spark, tmp_path):
+    from stratalake.streaming.sales_folders import run_sales_folder_stream
+
+    def deliver(names):  # made-up sales, one to a file
+        for day in ("2022-09-01", "2022-09-02"):
+            folder = tmp_path / "raw" / f"folder_date={day}"
+            folder.mkdir(parents=True, exist_ok=True)
+            for client, name in enumerate(names, 1):
+                (folder / name).write_text(f"CustomerId,PurchaseDate,Product,Price\n{client},{day},TV,10$\n")
+
+    def clients(checkpoint, files):
+        sink = run_sales_folder_stream(spark, str(tmp_path / "raw"), str(tmp_path / "lake"),
+                                       str(tmp_path / checkpoint), max_files_per_trigger=files)
+        assert sink.rejects().count() == 0
+        return sorted((str(r.purchase_date), r.client_id) for r in sink.silver().collect())
+
+    deliver(["a.csv", "b.csv"])
+    want = [(day, client) for day in ("2022-09-01", "2022-09-02") for client in (1, 2)]
+    assert clients("first", 1) == want  # a folder spread over several batches
+    deliver(["c.csv", "d.csv"])
+    assert clients("first", 3) == want
+    assert clients("lost", 8) == want
+
+
 def test_command_line_job(spark):
     from stratalake.__main__ import main
     from tests.conftest import data_dir
