@@ -177,6 +177,21 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(got) >= 0.9 * want.sum() and all(g <= w for g, w in zip(got, want.tolist()))
 
 
+def test_every_link_in_a_large_group_of_similar_vectors_is_found(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3_000, 64))
+    x[:1_000] = x[0] + 0.2 * rng.normal(size=(1_000, 64))
+    x = x.astype(np.float32)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    y = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    want = (y @ y.T >= 0.95).sum(axis=1) - 1
+    assert want[:1_000].mean() > 500
+    for share in (5_000, 300):  # the group's list in one task, and in blocks
+        got = pivot_index.link_vectors(df, list_share=share).orderBy("vec_id").collect()
+        assert [r.n_links for r in got] == want.tolist()
+        assert {r.component_id for r in got[:1_000] if r.n_links} == {int(np.flatnonzero(want)[0])}
+
+
 def test_network_tells_held_out_texts_apart(spark):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
