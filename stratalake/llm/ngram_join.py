@@ -7,6 +7,10 @@ other, which documents occur on at least T of its shingles' lists (DivideSkip):
 lists are set aside, the short ones are merged through a heap, and only documents found there
 are looked up in the long ones by binary search. A document leaves the index once it is found, so
 a group of copies costs one answer per document and not one per pair.
+
+A group too large for one task is cut into blocks. Each block is searched together with the first
+one, which ties most of a group of near copies together. Only the documents left outside are then
+searched against all blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -174,13 +178,41 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def _large_groups(members: DataFrame, block_shingles: int, name: str = "blocks") -> DataFrame:
+    return members.groupBy("head").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias(name))
+
+
+def _part(n: str) -> Column:
+    return F.pmod(F.xxhash64("key"), F.col(n))
+
+
+def first_tasks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """``members`` (head, key, n_shingles) with the tasks that search them: one for each group,
+    or for each block of a large one. The first block goes to all tasks of its group."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    return members.join(large, "head", "left").withColumn("blocks", blocks).withColumn("block", F.explode(
+        F.when(_part("blocks") == 0, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
+            F.array(_part("blocks"))))).withColumn("task", F.xxhash64("head", "block")).drop("blocks", "block")
+
+
+def rest_tasks(members: DataFrame, rest: DataFrame, large: DataFrame, block_shingles: int) -> DataFrame:
+    """Tasks in which every member of ``rest`` meets all members of its large group."""
+    sizes = large.join(_large_groups(rest, block_shingles, "parts"), "head")
+    count = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    every = members.join(sizes, "head").select(*members.columns, _part("blocks").alias("block"), count("parts").alias("part"))
+    own = rest.join(sizes, "head").select(*members.columns, count("blocks").alias("block"), _part("parts").alias("part"))
+    return every.unionByName(own).distinct().withColumn("task", F.xxhash64("head", "block", "part")).drop("block", "part")
+
+
+def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                   block_shingles: int = 2_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest
     doc_id reachable over links of at least ``percent`` similarity.
 
     Words are lower-cased (A-Z) runs without ASCII white space. Texts without words (null,
     empty) link with nothing. Documents with equal sets are searched as one. Rows that share a
-    doc_id are one document for the search: they end up in the component of all their texts."""
+    doc_id are one document for the search: they end up in the component of all their texts.
+    No task searches many more than twice ``block_shingles`` shingles at once."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     firsts = saved(_first_shingles(docs, shingle_words, percent), "first-shingles")
     # Linked sets differ in size by the threshold at most, so they are in the same or in
@@ -190,47 +222,73 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
                  if percent < 100 else F.col("n_shingles"))
     classes = F.array("class", F.col("class") + 1) if percent < 100 else F.array("class")
     rows = firsts.where("key is not null").select(
-        "key", own_class.alias("class"), F.explode("rare").alias("shingle")).repartition("shingle").select(
-        "key", "shingle", F.explode(classes).alias("class"))
+        "key", "n_shingles", F.explode("rare").alias("shingle")).repartition("shingle").withColumn(
+        "class", own_class).select("key", "n_shingles", "shingle", F.explode(classes).alias("class"))
     same = Window.partitionBy("shingle", "class")
     # The smallest key with a rare shingle in a size class heads the group of all that have it;
     # small sketches of the sets then rule out most that merely share a passage.
-    groups = saved(rows.select("key", F.min("key").over(same).alias("head"), F.max("key").over(same).alias("last"))
-                   .where("head <> last").select("head", "key").distinct(), "shingle-groups")
+    groups = saved(rows.select("key", "n_shingles", F.min("key").over(same).alias("head"), F.max("key").over(same).alias("last"))
+                   .where("head <> last").select("head", "key", "n_shingles").distinct(), "shingle-groups")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, "head"):
+        for group in runs(batches, "task"):
             near = may_link(group.column("sketch").to_pylist(), group.column("n_shingles").to_numpy(), percent)
-            yield from group.select(["head", "key"]).filter(pa.array(near)).to_batches()
+            yield from group.select(["head", "key", "n_shingles"]).filter(pa.array(near)).to_batches()
+
+    sketches = firsts.where("key is not null").groupBy("key").agg(F.first("sketch").alias("sketch"))
+
+    def near_members(tasks: DataFrame, name: str) -> DataFrame:
+        return saved(tasks.join(sketches, "key").repartition("task").sortWithinPartitions("task").mapInArrow(
+            select, "head long, key long, n_shingles long"), name)
 
-    sketches = firsts.where("key is not null").groupBy("key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    groups = saved(groups.join(sketches, "key").repartition("head").sortWithinPartitions("head").mapInArrow(
-        select, "head long, key long"), "near-groups")
-    readers = firsts.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(
-        groups.groupBy("key").agg(F.collect_list("head").alias("heads")), "key")
+    large = saved(_large_groups(groups, block_shingles).where("blocks > 1"), "large-groups")
+    if large.isEmpty():
+        near = near_members(groups.withColumn("task", F.col("head")), "near-groups")
+    else:
+        near = near_members(first_tasks(groups, large), "near-groups")
+        rest = saved(groups.join(large.select("head"), "head", "left_semi").join(near, ["head", "key"], "left_anti"),
+                     "unmatched-sketches")
+        near = saved(near.unionByName(near_members(rest_tasks(groups, rest, large, block_shingles), "near-rest"))
+                     .distinct(), "all-near-groups")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch, shingle_words))
             whole = pa.RecordBatch.from_arrays(
-                [batch.column("head"), batch.column("key"), pa.array([s.tobytes() for s in found], pa.binary())],
-                names=["head", "key", "shingles"])
+                [batch.column("task"), batch.column("key"), pa.array([s.tobytes() for s in found], pa.binary())],
+                names=["task", "key", "shingles"])
             # Where a doc_id is repeated, only the text that the key was made from counts.
             yield whole.filter(pa.array([set_key(s) == key for s, key in zip(found, batch.column("key").to_pylist())],
                                         pa.bool_()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(sets(batches), "head"):
+        for group in runs(sets(batches), "task"):
             keys = group.column("key").to_numpy()
             first = linked_groups([np.frombuffer(s.as_py(), np.uint64) for s in group.column("shingles")], percent)
             linked = np.flatnonzero(first != np.arange(len(first)))
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[first[linked]])], names=["a", "b"])
 
-    # Texts move to their groups, as they take less room than their sets.
-    members = docs.where("text is not null").join(readers, "doc_id").select(
-        F.explode("heads").alias("head"), "key", "text")
-    edges = members.repartition("head").sortWithinPartitions("head", "key").mapInArrow(search, "a long, b long")
+    def links(tasks: DataFrame) -> DataFrame:
+        readers = firsts.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(
+            tasks.groupBy("key").agg(F.collect_list("task").alias("tasks")), "key")
+        # Texts move to their groups, as they take less room than their sets.
+        members = docs.where("text is not null").join(readers, "doc_id").select(
+            F.explode("tasks").alias("task"), "key", "text")
+        return members.repartition("task").sortWithinPartitions("task", "key").mapInArrow(search, "a long, b long")
+
+    large = saved(_large_groups(near, block_shingles).where("blocks > 1"), "large-near-groups")
+    if large.isEmpty():
+        edges = links(near.withColumn("task", F.col("head")))
+    else:
+        edges = saved(links(first_tasks(near, large)), "first-links")
+        # Members of a group's largest component need no more links among each other.
+        joined = saved(near.join(large.select("head"), "head", "left_semi").join(
+            connected_components(edges), F.col("key") == F.col("node"), "left").select(
+            *near.columns, F.coalesce("component", "key").alias("component")), "joined-members")
+        most = joined.groupBy("head", "component").count().groupBy("head").agg(
+            F.max_by("component", F.struct("count", "component")).alias("most"))
+        rest = saved(joined.join(most, "head").where("component <> most").select(*near.columns), "unjoined-members")
+        edges = edges.unionByName(links(rest_tasks(near, rest, large, block_shingles)))
     parts = saved(connected_components(edges), "components")
     placed = firsts.select("doc_id", "n_shingles", "key").join(
         parts, F.col("key") == F.col("node"), "left").withColumn("_class", F.coalesce("component", "key"))

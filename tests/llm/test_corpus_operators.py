@@ -57,6 +57,42 @@ def test_links_equal_brute_force(docs, rows):
         assert sorted(map(tuple, got)) == [(i, len(s), least[i]) for i, s in enumerate(sets)]
 
 
+def test_large_groups_are_searched_in_blocks(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    base = [word() for _ in range(60)]
+    families = [base, base[:40] + [word() for _ in range(20)], base[:35] + [word() for _ in range(25)]]
+    texts = []
+    for i in range(70):  # near copies in three families that share a passage, most in the first
+        own = list(families[0 if i % 7 > 1 else i % 7 + 1])
+        own[rng.choice((0, 1, 58, 59))] = word()
+        texts.append(own)
+    sets = [{tuple(t[i:i + 3]) for i in range(58)} for t in texts]
+    least = list(range(len(sets)))
+    for _ in range(5):
+        for i, a in enumerate(sets):
+            least[i] = min(least[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b))
+    assert len(set(least)) > 1
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = ngram_join.link_documents(df, 3, 80, block_shingles=1_000).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == least
+
+
+def test_tasks_of_a_large_group_are_bounded_and_complete(spark):
+    members = spark.range(2_000).selectExpr("7L as head", "id as key", "10L as n_shingles")
+    large = spark.createDataFrame([(7, 20)], "head long, blocks long")
+    rest = members.where("key < 300")
+    first = ngram_join.first_tasks(members, large)
+    assert first.select("key").distinct().count() == 2_000
+    tasks = ngram_join.rest_tasks(members, rest, large, 1_000).select("task", "key").collect()
+    for held in (Counter(r.task for r in first.collect()), Counter(r.task for r in tasks)):
+        assert len(held) >= 20 and max(held.values()) < 300
+    at = {}
+    for r in tasks:
+        at.setdefault(r.key, set()).add(r.task)
+    assert all(at[a] & at[b] for a in range(0, 300, 7) for b in range(2_000))
+
+
 def test_repeats_equal_brute_force(docs, rows):
     seen, want = set(), []
     for doc_id, text, *_ in rows:
