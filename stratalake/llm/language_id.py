@@ -139,14 +139,18 @@ def train(texts: list[str], languages: list[str], window: int = 160, n_filters:
 def fit_languages(labelled: DataFrame, texts_per_language: int = 1_000, max_chars: int = 2_000,
                   seed: int = 0) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (text, lang), from at most
-    ``texts_per_language`` texts of each, chosen by hash, and ``max_chars`` characters from a
+    ``texts_per_language`` different texts of each, chosen by hash, and ``max_chars`` characters from a
     hashed place of each. None if no text with a letter has a language."""
     mix = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(mix, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
     chosen = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", mix.alias("_mix"), F.substring("text", start.cast("int"), F.lit(max_chars)).alias("text"))
-    ranked = chosen.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_mix")))
-    rows = sorted((r.lang, r._mix, r.text) for r in ranked.where(F.col("_rank") <= texts_per_language).collect())
+    # Copies of a text have one hash and count once. Only hashes are shuffled to find the first ones.
+    ranked = chosen.select("lang", "_mix").distinct().withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_mix")))
+    first = ranked.where(F.col("_rank") <= texts_per_language).drop("_rank")
+    found = chosen.join(F.broadcast(first), ["lang", "_mix"]).dropDuplicates(["lang", "_mix"])
+    rows = sorted((r.lang, r._mix, r.text) for r in found.collect())
     return train([r[2] for r in rows], [r[0] for r in rows], seed=seed) if rows else None
 
 

@@ -237,6 +237,13 @@ def test_network_tells_held_out_texts_apart(spark):
     assert [r.lang_pred for r in language_id.identify(new, network).collect()] == ["one", "two", "und", "und"]
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    texts = [(f"text {i}", lang) for i in range(30) for lang in ("one", "two") for _ in range(5)]
+    monkeypatch.setattr(language_id, "train", lambda texts, languages, seed: list(zip(texts, languages)))
+    learned = language_id.fit_languages(spark.createDataFrame(texts, "text string, lang string"), texts_per_language=20)
+    assert len(learned) == len(set(learned)) == 40
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert ngram_join.link_documents(none).count() == 0
