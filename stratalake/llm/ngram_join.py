@@ -31,6 +31,7 @@ from stratalake.llm.components import connected_components
 from stratalake.llm.shingles import mix, sequence_hashes, texts_words
 
 _BUCKETS = 1 << 20
+_LISTED_BITS = 1 << 27
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -204,6 +205,32 @@ def rest_tasks(members: DataFrame, rest: DataFrame, large: DataFrame, block_shin
     return every.unionByName(own).distinct().withColumn("task", F.xxhash64("head", "block", "part")).drop("block", "part")
 
 
+def only_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) without most of those whose doc_id is not in ``listed``. A bit table
+    of a fixed size says which ids may be: no listed one is lost, and a join removes the rest."""
+
+    def places(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        place = mix(ids.to_numpy().astype(np.int64).view(np.uint64)) % np.uint64(_LISTED_BITS)
+        return (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bits = places(batch.column("doc_id"))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits.view(np.int64))], names=["word", "bits"])
+
+    marked = listed.where("doc_id is not null").select("doc_id").mapInArrow(mark, "word long, bits long").groupBy(
+        "word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(_LISTED_BITS // 64, np.uint64)
+    table[marked.column("word").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bits = places(batch.column("doc_id"))
+            yield batch.filter(pa.array((table[words] & bits) != 0))
+
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(keep, "doc_id long, text string")
+
+
 def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                    block_shingles: int = 2_000_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the smallest
@@ -269,10 +296,10 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             yield pa.RecordBatch.from_arrays([pa.array(keys[linked]), pa.array(keys[first[linked]])], names=["a", "b"])
 
     def links(tasks: DataFrame) -> DataFrame:
-        readers = firsts.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(
-            tasks.groupBy("key").agg(F.collect_list("task").alias("tasks")), "key")
+        readers = saved(firsts.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(
+            tasks.groupBy("key").agg(F.collect_list("task").alias("tasks")), "key"), "group-readers")
         # Texts move to their groups, as they take less room than their sets.
-        members = docs.where("text is not null").join(readers, "doc_id").select(
+        members = only_listed(docs.where("text is not null"), readers).join(readers, "doc_id").select(
             F.explode("tasks").alias("task"), "key", "text")
         return members.repartition("task").sortWithinPartitions("task", "key").mapInArrow(search, "a long, b long")
 

@@ -46,6 +46,19 @@ def word_hashes(text: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(value, starts) + (ends - starts).astype(np.uint64))
 
 
+def long_text_hashes(text: np.ndarray, lower: bool, chunk_bytes: int) -> np.ndarray:
+    """Word hashes of one text, taken in parts of about ``chunk_bytes`` that end at white space."""
+    parts, start = [], 0
+    while start < len(text):
+        end = start + chunk_bytes
+        while end < len(text) and not (space := _SPACE[text[end:end + chunk_bytes]]).any():
+            end += chunk_bytes
+        end = end + int(space.argmax()) if end < len(text) else len(text)
+        parts.append(word_hashes(text[start:end], lower)[1])
+        start = end
+    return np.concatenate(parts)
+
+
 def texts_words(column: pa.Array, lower: bool = False, chunk_bytes: int = 4_000_000
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of a string column in chunks: the first text's number, the word count of
@@ -56,8 +69,13 @@ def texts_words(column: pa.Array, lower: bool = False, chunk_bytes: int = 4_000_
     first = 0
     while first < len(raw):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1)
-        # A space between texts keeps their words apart.
         spans = offsets[first:last + 1]
+        if spans[-1] - spans[0] > chunk_bytes:  # a single long text
+            hashes = long_text_hashes(data[spans[0]:spans[-1]], lower, chunk_bytes)
+            yield first, np.array([len(hashes)]), hashes
+            first = last
+            continue
+        # A space between texts keeps their words apart.
         sizes = np.diff(spans)
         ends = np.cumsum(sizes + 1)
         text = np.full(int(ends[-1]), 32, np.uint8)

@@ -93,6 +93,17 @@ def test_tasks_of_a_large_group_are_bounded_and_complete(spark):
     assert all(at[a] & at[b] for a in range(0, 300, 7) for b in range(2_000))
 
 
+def test_long_texts_are_hashed_in_parts():
+    import pyarrow as pa
+    from stratalake.llm.shingles import texts_words
+    texts = ["ab  c" * 40, "x" * 90 + " y ", None, "", "one two\tthree", "é " * 50 + "end", " " * 70]
+    want = [h for _, counts, words in texts_words(pa.array(texts)) for h in np.split(words, np.cumsum(counts)[:-1])]
+    for chunk_bytes in (1, 16, 64):
+        got = [h for _, counts, words in texts_words(pa.array(texts), chunk_bytes=chunk_bytes)
+               for h in np.split(words, np.cumsum(counts)[:-1])]
+        assert [g.tolist() for g in got] == [w.tolist() for w in want]
+
+
 def test_repeats_equal_brute_force(docs, rows):
     seen, want = set(), []
     for doc_id, text, *_ in rows:
