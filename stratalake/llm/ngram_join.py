@@ -34,41 +34,46 @@ _BUCKETS = 1 << 20
 _LISTED_BITS = 1 << 27
 
 
-def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text of a batch. A text with fewer than
+def text_shingles(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of each text's words and, in 56 bits, of its shingles. A text with fewer than
     ``size`` words has its whole sequence as its only shingle, one without words none."""
     for _, counts, words in texts_words(batch.column("text"), lower=True):
-        shingles = sequence_hashes(words, size)
+        shingles = sequence_hashes(words, size) >> np.uint64(8)
         start = 0
         for n in counts.tolist():
+            own = words[start:start + n]
             if n >= size:
-                yield np.unique(shingles[start:start + n - size + 1])
+                yield own, shingles[start:start + n - size + 1]
             else:
-                yield mix(sequence_hashes(words[start:start + n], n) + np.uint64(n)) if n else shingles[:0]
+                yield own, mix(sequence_hashes(own, n) + np.uint64(n)) >> np.uint64(8) if n else shingles[:0]
             start += n
 
 
+def shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text of a batch."""
+    return (np.unique(shingles) for _, shingles in text_shingles(batch, size))
+
+
 def set_key(shingles: np.ndarray) -> int:
     return int(mix(shingles).sum(dtype=np.uint64).view(np.int64))
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """How common the shingles of each hash bucket are, as a power of two (0: not common).
-    Counted over all documents; the table's size is fixed. It orders shingles by rarity, and any
-    order gives the same links."""
+def common_words(docs: DataFrame) -> np.ndarray:
+    """How common the words of each hash bucket are, as a power of two (0: not common). Counted
+    over all documents; the table's size is fixed. A shingle of uncommon words hardly ever recurs by
+    chance. It only orders shingles by rarity, and any order gives the same links."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for _, _, words in texts_words(batch.column("text"), lower=True):
-                total += np.bincount((sequence_hashes(words, size) >> np.uint64(44)).astype(np.int64),
-                                     minlength=_BUCKETS)
+                total += np.bincount((words >> np.uint64(44)).astype(np.int64), minlength=_BUCKETS)
         often = np.flatnonzero(total > 8 * total.mean() + 8)
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["bucket", "n"])
 
     counted = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(
         F.sum("n").alias("n")).toArrow()
-    level = np.zeros(_BUCKETS, np.uint8)
+    level = np.zeros(_BUCKETS, np.int64)
     level[counted.column("bucket").to_numpy()] = np.log2(counted.column("n").to_numpy().astype(float) + 1) + 1
     return level
 
@@ -76,19 +81,22 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 def _first_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its doc_id, set size, a key equal for equal sets (null: no words), and the
     rarest shingles, of which any linked document has one among its own rarest."""
-    level = common_shingles(docs, size)
+    level = common_words(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, rare, sketches = [], [], [], []
-            for s in shingle_sets(batch, size):
-                n = len(s)
+            for words, shingles in text_shingles(batch, size):
+                common = level[(words >> np.uint64(44)).astype(np.int64)]
+                rank = sum(common[j:j + len(shingles)] for j in range(min(size, len(words))))
+                # With its rank in the upper bits, a shingle sorts by rarity.
+                ranked = np.unique(shingles | (np.minimum(rank, 255).astype(np.uint64) << np.uint64(56)))
+                s, n = ranked & np.uint64((1 << 56) - 1), len(ranked)
                 sizes.append(n)
                 keys.append(set_key(s) if n else None)
                 sketches.append(parity_sketch(s))
                 count = n - -(-percent * n // 100) + 1 if n else 0
-                order = np.lexsort((s, level[(s >> np.uint64(44)).astype(np.int64)]))[:count]
-                rare.append(s[order].view(np.int64))
+                rare.append(s[:count].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(rare, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
