@@ -21,11 +21,14 @@ def unit_draw(seed: int, *identity) -> Column:
     return F.pmod(F.xxhash64(F.lit(int(seed)), *cols), F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
 
 
-def with_file_row_identity(df: DataFrame, name: str = "_row_identity") -> DataFrame:
-    """Attach a stable row identity (name of its file and row position, so a copied folder gives the same sample) to a freshly read
-    file-based DataFrame, for use as the sampling identity."""
-    return df.withColumn(name, F.concat_ws(":", F.col("_metadata.file_name"),
-                                           F.col("_metadata.row_index").cast("string")))
+def number_repeats(df: DataFrame, name: str = "_repeat", block: int = 100_000) -> DataFrame:
+    """``df`` with a number 1, 2, ... among the rows that are equal in all columns. Together with
+    its fields that identifies a row, however the rows are stored. Equal rows are counted, which
+    combines on the map side, and then spelled out again in blocks."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(block).cast("long"))))
+    return blocks.select(*columns, F.explode(F.sequence("_first", F.least("_n", F.col("_first") + (block - 1)))).alias(name))
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed: int, identity) -> DataFrame:
@@ -60,10 +63,3 @@ def random_split_label(weights, seed: int, identity, labels=("train", "test")) -
         edge += w / total
         expr = F.when(u < edge, label) if expr is None else expr.when(u < edge, label)
     return F.lit(labels[-1]) if expr is None else expr.otherwise(labels[-1])
-
-
-def random_split(df: DataFrame, weights, seed: int, identity) -> list[DataFrame]:
-    """Disjoint parts covering the input, one per weight."""
-    labels = [f"part{i}" for i in range(len(weights))]
-    tagged = df.withColumn("_part", random_split_label(weights, seed, identity, labels))
-    return [tagged.where(F.col("_part") == lab).drop("_part") for lab in labels]

@@ -17,6 +17,7 @@ from stratalake.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "species"
+SPECIES = ["alpine", "marsh", "meadow"]
 BINS = 5
 
 # Per-measure derived features, in mart column order.
@@ -47,7 +48,7 @@ def feature_mart(df: DataFrame, stats: dict | None = None, categories=None,
     base = FE.bins_quantile_many(base, MEASURES, BINS, "id",
                                  [f"{x}_quantile_bin" for x in MEASURES], rows_per_partition)
     base = FE.encode_label(base, LABEL, f"{LABEL}_label_encoded")
-    cats = list(categories) if categories is not None else FE.categories_of(base, LABEL, 1000)
+    cats = list(SPECIES if categories is None else categories)
     cols = [F.col("id"), *[F.col(x) for x in MEASURES], F.col(LABEL)]
     for x in MEASURES:
         cols += [

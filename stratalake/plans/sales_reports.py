@@ -14,7 +14,7 @@ from stratalake.functions.scalar import surrogate_key
 from stratalake.operators.features import encode_rare
 from stratalake.operators.relational import top_n_per_group
 from stratalake.operators.reshape import date_spine, pivot
-from stratalake.operators.sampling import sample_fraction, sample_stratified, with_file_row_identity
+from stratalake.operators.sampling import number_repeats, sample_fraction, sample_stratified
 from stratalake.operators.stats import column_values, quantiles_approx, quantiles_exact, rollup_totals
 from stratalake.plans.retail import (SALES_AND_GOLD_CTE, SILVER_SALES_COLUMNS, SILVER_SALES_CTE,
                                      gold_from_raw, sales_from_raw, silver_sales)
@@ -183,24 +183,23 @@ def sales_surrogate_keys_from_raw(spark: SparkSession, folder: str) -> DataFrame
     return sales_surrogate_keys(sales_from_raw(spark, folder))
 
 
-def _silver_with_identity(spark: SparkSession, folder: str) -> DataFrame:
-    raw = with_file_row_identity(read_table(spark, folder, "sales_raw"))
-    return silver_sales(raw, keep=["_row_identity"])
+def _identified_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return number_repeats(sales_from_raw(spark, folder))
 
 
 def sales_sample_fraction_from_raw(spark: SparkSession, folder: str, fraction: float = 0.1,
                                    seed: int = 42) -> DataFrame:
-    """Bernoulli sample of silver sales; a row's draw hashes the seed with the row's
-    position in its source file, so the sample does not depend on partitioning."""
-    sampled = sample_fraction(_silver_with_identity(spark, folder), fraction, seed, "_row_identity")
+    """Bernoulli sample of silver sales. A row's draw hashes the seed, its fields and its number
+    among equal rows, so the sample depends neither on files nor on partitioning."""
+    sampled = sample_fraction(_identified_sales(spark, folder), fraction, seed, [*SILVER_SALES_COLUMNS, "_repeat"])
     return sampled.select(*SILVER_SALES_COLUMNS)
 
 
 def sales_stratified_sample_from_raw(spark: SparkSession, folder: str,
                                      fractions: dict | None = None, seed: int = 42) -> DataFrame:
     fractions = fractions or {"TV": 0.5, "Phone": 0.1}
-    sampled = sample_stratified(_silver_with_identity(spark, folder), "product_name", fractions,
-                                seed, "_row_identity")
+    sampled = sample_stratified(_identified_sales(spark, folder), "product_name", fractions, seed,
+                                [*SILVER_SALES_COLUMNS, "_repeat"])
     return sampled.select(*SILVER_SALES_COLUMNS)
 
 

@@ -5,6 +5,7 @@ so a keyed table is kept as a sequence of immutable versions. Rows are spread ov
 fixed number of buckets by a hash of the key, and a version rewrites only the buckets a
 change touches::
 
+    <root>/layout/part-*.json                            bucket count, fixed by the first version
     <root>/versions/version=<n>/_bucket=<b>/part-*.parquet   buckets rewritten by version n
     <root>/commits/version=<n>/part-*.json                   commit marker, written last
 
@@ -39,7 +40,28 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.buckets = int(buckets)
+        self._wanted_buckets = int(buckets)
+        self._stored_buckets: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        """Number of buckets: the one the table was first written with, whatever is asked for later."""
+        if self._stored_buckets is None:
+            try:
+                layout = self.spark.read.schema("buckets int").json(f"{self.root}/layout").first()
+            except AnalysisException:
+                return self._wanted_buckets
+            self._stored_buckets = self._wanted_buckets if layout is None else int(layout.buckets)
+        return self._stored_buckets
+
+    def _store_layout(self) -> None:
+        """Write the bucket count before the first version that relies on it."""
+        if self._stored_buckets is None:
+            buckets = self.buckets
+            if self._stored_buckets is None:
+                self.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(
+                    f"{self.root}/layout")
+                self._stored_buckets = buckets
 
     # ------------------------------------------------------------------ commits
     def _commits(self) -> DataFrame | None:
@@ -144,6 +166,7 @@ class VersionedTable:
         prev, done = self.state_before(version) if state is None else state
         if done:
             return False
+        self._store_layout()
         previous = {} if prev is None else self.bucket_map(prev)
         hit = self.buckets_hit(touched) if hit is None else list(hit)
         wanted = {b: previous[b] for b in hit if b in previous}
@@ -173,6 +196,7 @@ class VersionedTable:
             return False
         if not self.keys:
             raise ValueError("a versioned table needs key columns")
+        self._store_layout()
         folder = f"{self.root}/versions/{_vname(version)}"
         df.withColumn(BUCKET, self.bucket_of(df)).repartition(BUCKET).write.mode("overwrite") \
             .partitionBy(BUCKET).parquet(folder)
