@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratalake.operators.ordering import global_index, ntile_from_index
 from stratalake.operators.sampling import unit_draw
+from stratalake.operators.stats import quantiles_exact
 
 
 def _c(c) -> Column:
@@ -28,22 +29,23 @@ def fit_numeric_stats(df: DataFrame, cols: Sequence[str],
                       percentiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """One row of statistics per column: count, min, max, mean, sample stddev, max |x|
     and exact interpolated percentiles, named ``<col>__<stat>`` (percentile p as
-    ``<col>__p<100p>``). Computed in one aggregate over the non-NULL values."""
+    ``<col>__p<100p>``), over the non-NULL values. The percentiles of all columns are selected
+    together from counts per value."""
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.min(x).alias(f"{c}__min"),
                  F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), F.max(F.abs(x)).alias(f"{c}__maxabs")]
-        if percentiles:
-            aggs.append(F.percentile(x, F.array(*[F.lit(float(p)) for p in percentiles]))
-                        .alias(f"{c}__pct"))
     one = df.agg(*aggs)
-    out = []
-    for c in cols:
-        out += [F.col(f"{c}__{s}") for s in ("count", "min", "max", "mean", "stddev", "maxabs")]
-        out += [F.col(f"{c}__pct")[i].alias(f"{c}__p{_pname(p)}") for i, p in enumerate(percentiles)]
-    return one.select(*out)
+    if not percentiles:
+        return one
+    names = [f"p{_pname(p)}" for p in percentiles]
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)])))
+    found = {r["_c"]: r for r in quantiles_exact(stacked, "_x", percentiles, names, "_c").collect()}  # one row per column
+    return one.withColumns({f"{c}__{n}": F.lit(found[i][n] if i in found else None).cast("double")
+                            for i, c in enumerate(cols) for n in names})
 
 
 def _pname(p: float) -> str:

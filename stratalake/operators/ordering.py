@@ -59,6 +59,24 @@ def global_index(df: DataFrame, order_by: Sequence[Column], index_name: str = "_
         "_part", "_local", "_offset")
 
 
+def running_total(df: DataFrame, order_by: Sequence[str], amount: str, name: str,
+                  rows_per_partition: int = 2_000_000) -> DataFrame:
+    """``df`` with ``name``: the sum of ``amount`` over all rows up to and including this one in
+    the whole-table order of ``order_by``, which must identify a row. A table of more than
+    ``rows_per_partition`` rows is summed in ranges, whose totals are then added up."""
+    ensure_checkpoint_dir(df)
+    df = df.checkpoint(eager=True)
+    ranges = math.ceil(df.count() / rows_per_partition)
+    if ranges <= 1:
+        return df.withColumn(name, F.sum(amount).over(Window.orderBy(*order_by)))
+    ranged = df.repartitionByRange(ranges, *order_by).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = ranged.groupBy("_range").agg(F.sum(amount).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order_by))
+    return ranged.withColumn("_within", within).join(F.broadcast(before), "_range").withColumn(
+        name, F.col("_before") + F.col("_within")).drop("_range", "_before", "_within")
+
+
 def ntile_from_index(index: Column, n: int, k: int) -> Column:
     """NTILE(k) bin (1-based) of 0-based position ``index`` among ``n`` rows: the first
     ``n mod k`` bins hold one row more than the others."""

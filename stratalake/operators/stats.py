@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratalake.operators.ordering import running_total
 from stratalake.operators.relational import ranked_top_k
 
 
@@ -31,15 +32,31 @@ def quantiles_approx(df: DataFrame, column: str, probs: Sequence[float], names:
 
 
 def quantiles_exact(df: DataFrame, column: str, probs: Sequence[float], names: Sequence[str],
-                    keys=None) -> DataFrame:
+                    keys=None, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Exact continuous percentiles with linear interpolation between closest ranks.
 
-    Spark's ``percentile`` keeps one counter per distinct value of a group, so memory
-    follows the number of distinct values, not rows."""
-    q = F.percentile(F.col(column).cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
+    Equal values are counted, the counts are added up in order of value, and each percentile is
+    read off the two values around its position. No task holds all values of a group."""
     keys = _names(keys)
-    agg = (df.groupBy(*keys) if keys else df).agg(q.alias("_q"))
-    return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    value = F.col(column).cast("double")
+    counts = df.groupBy(*keys, value.alias("_v")).agg(F.count(value).alias("_n"))
+    placed = running_total(counts, [*keys, "_v"], "_n", "_upto", rows_per_partition)
+    groups = placed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.min(F.col("_upto") - F.col("_n")).alias("_start"), F.sum("_n").alias("_size"))
+    same_group = F.lit(True)
+    for i, k in enumerate(keys):
+        same_group = same_group & placed[k].eqNullSafe(groups[f"_k{i}"])
+    found = placed.join(groups if keys else F.broadcast(groups), same_group)
+    last = F.col("_upto") - F.col("_start") - 1
+    at = lambda place: F.max(F.when((place <= last) & (place > last - F.col("_n")), F.col("_v")))
+    cuts = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("_size") - 1)
+        cuts += [at(F.floor(place)).alias(f"_low{i}"), at(F.ceil(place)).alias(f"_high{i}"),
+                 F.max(place - F.floor(place)).alias(f"_part{i}")]
+    return found.groupBy(*keys).agg(*cuts).select(*keys, *[
+        (F.col(f"_low{i}") * (1 - F.col(f"_part{i}")) + F.col(f"_high{i}") * F.col(f"_part{i}")).alias(n)
+        for i, n in enumerate(names)])
 
 
 def corr_cov(df: DataFrame, x: str, y: str) -> DataFrame:

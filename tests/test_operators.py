@@ -157,3 +157,20 @@ def test_global_index_with_a_hot_value(spark):
     assert sorted(r.pos for r in got) == list(range(900))
     by_pos = sorted(got, key=lambda r: r.pos)
     assert [r.v for r in by_pos] == sorted(v for _, v in rows)
+
+
+def test_exact_quantiles_in_one_or_many_ranges(spark):
+    import numpy as np
+    from stratalake.operators.stats import quantiles_exact
+    rng = np.random.default_rng(1)
+    rows = [(k, float(v)) for k in ("a", "b", None) for v in rng.normal(size=37).round(1)]
+    rows += [("one", 4.0), ("none", None), ("a", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs, names = [0.0, 0.25, 0.5, 0.9, 1.0], ["p0", "p25", "p50", "p90", "p100"]
+    for rows_per_partition in (2_000_000, 20):
+        got = {r.k: r[1:] for r in quantiles_exact(df, "v", probs, names, "k", rows_per_partition).collect()}
+        assert got["none"] == (None,) * 5 and len(got) == 5
+        for k in ("a", "b", None, "one"):
+            want = np.quantile([v for g, v in rows if g == k and v is not None], probs)
+            assert np.allclose(got[k], want)
+    assert quantiles_exact(df.limit(0), "v", [0.5], ["m"]).collect()[0].m is None
