@@ -67,3 +67,14 @@ def letter_words(c) -> Column:
 
 def _regex_quote(s: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in s)
+
+
+def recode(c, mapping: dict[str, str]) -> Column:
+    """``c`` with each value that equals a key of ``mapping``, ignoring case, replaced; others stay."""
+    pairs = [F.lit(v) for key, value in mapping.items() for v in (key.lower(), value)]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(_col(c))), _col(c)) if pairs else _col(c)
+
+
+def is_email(c) -> Column:
+    """Whether the text has the form name@host.domain, without white space."""
+    return _col(c).rlike(r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z")

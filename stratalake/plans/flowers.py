@@ -242,6 +242,44 @@ def flower_top_k_retrain_from_raw(spark: SparkSession, folder: str) -> DataFrame
     return metrics
 
 
+# --------------------------------------------------------------------- scoring
+
+def species_features(df: DataFrame, medians: dict) -> DataFrame:
+    """``df`` with the model's input: each measurement, the median where it is missing, and
+    whether it is."""
+    from pyspark.ml.feature import VectorAssembler
+
+    filled = {f"_{x}": F.coalesce(F.col(x), F.lit(medians[x])) for x in MEASURES}
+    missing = {f"_no_{x}": F.col(x).isNull().cast("double") for x in MEASURES}
+    return VectorAssembler(inputCols=[*filled, *missing], outputCol="features").transform(
+        df.withColumns(filled | missing)).drop(*filled, *missing)
+
+
+def score_species(df: DataFrame, trees: int = 30, max_depth: int = 8, seed: int = 42) -> DataFrame:
+    """Each flower's id and species with ``predicted_species`` and the model's ``probability`` for
+    it, from a random forest trained on all flowers that have a species. Missing measurements
+    exclude no row."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    species = FE.categories_of(df, LABEL)
+    if len(species) < 2:  # nothing to tell apart
+        only = F.lit(species[0] if species else None).cast("string")
+        return df.select("id", LABEL, only.alias("predicted_species"), F.when(only.isNotNull(), 1.0).alias("probability"))
+    stats = FE.collect_stats(FE.fit_numeric_stats(df, MEASURES, [0.5]))
+    names = F.array(*map(F.lit, species))
+    rows = species_features(df, {x: stats[f"{x}__p50"] or 0.0 for x in MEASURES})
+    known = rows.where(F.col(LABEL).isNotNull()).withColumn("label", (F.array_position(names, F.col(LABEL)) - 1).cast("double"))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed).fit(known.select("features", "label"))
+    place = F.col("prediction").cast("int")
+    return forest.transform(rows).select(
+        "id", LABEL, names[place].alias("predicted_species"), vector_to_array("probability")[place].alias("probability"))
+
+
+def flower_species_scoring_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return score_species(read_table(spark, folder, "flower_measures"))
+
+
 # --------------------------------------------------------------- reference SQL (DuckDB)
 
 def _mart_sql() -> str:

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from stratalake.functions.dates import parse_date
 from stratalake.functions.scalar import band
+from stratalake.operators.relational import latest_per_key
 from stratalake.operators.stats import quantiles_approx
+from stratalake.sources.files import read_json_array_files
 from stratalake.sources.tables import read_table
 
 # Declared schema of one food file: an object holding an array of foods.
-FOOD_FILE_SCHEMA = (
-    "foods array<struct<fdcId: bigint, description: string, dataType: string, "
+FOOD_SCHEMA = (
+    "fdcId: bigint, description: string, dataType: string, "
     "foodCategory: string, publishedDate: string, foodNutrients: array<struct<"
-    "nutrientName: string, value: double, unitName: string>>>>")
+    "nutrientName: string, value: double, unitName: string>>")
+FOOD_FILE_SCHEMA = f"foods array<struct<{FOOD_SCHEMA}>>"
 
 # Value bands of a nutrient amount: above 50 High, above 10 Medium, else Low.
 NUTRIENT_LEVELS = ((50, "High"), (10, "Medium"))
@@ -30,6 +33,22 @@ def read_food_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FOOD_FILE_SCHEMA).option("multiLine", True).json(path)
 
 
+def load_food_catalogue(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The catalogue of all foods in a folder of JSON array files, one row per fdcId, written under
+    ``root`` beside the list of skipped files and the reason for each.
+
+    When a food occurs more than once, the file last in name order wins, and its last entry there."""
+    foods, skipped = read_json_array_files(spark, folder, FOOD_SCHEMA)
+    skipped.write.mode("overwrite").parquet(f"{root}/skipped_files")
+    described = ["description", "dataType", "foodCategory", "publishedDate"]
+    rows = foods.where("fdcId IS NOT NULL").select(
+        "fdcId", "file_name", "position", *described,
+        F.coalesce(F.array_size("foodNutrients"), F.lit(0)).alias("nutrients"))
+    latest_per_key(rows, "fdcId", ["file_name", "position"]).select(
+        "fdcId", *described, "nutrients", "file_name").write.mode("overwrite").parquet(f"{root}/catalogue")
+    return spark.read.parquet(f"{root}/catalogue")
+
+
 def flatten_foods(docs: DataFrame) -> DataFrame:
     """One row per nutrient of each food of each document; foods with empty or NULL
     nutrient lists yield nothing."""

@@ -40,12 +40,25 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: str | None = Non
     return reader.json(path)
 
 
+def read_json_array_files(spark: SparkSession, folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """(records, skipped) of all ``*.json`` files of ``folder``.
+
+    ``records`` holds a row per element of each file that is one JSON array, with ``file_name`` and
+    ``position`` in the array. Other files are skipped whole; ``skipped`` lists them with the
+    ``reason``. A file is read as one text. A missing folder is an error."""
+    files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value")
+    length = F.json_array_length("value")
+    records = files.where(length.isNotNull()).select(
+        "file_name", F.posexplode(F.from_json("value", f"array<struct<{schema}>>")).alias("position", "_record")).select(
+        "file_name", "position", "_record.*")
+    reason = F.when(F.try_parse_json("value").isNull(), "not valid JSON").otherwise("not an array")
+    return records, files.where(length.isNull()).select("file_name", reason.alias("reason"))
+
+
 def scan_json_array_dir(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Concatenate the records of every ``*.json`` file holding a JSON array; files that
-    are not arrays, or are broken, are skipped. A missing folder is an error."""
-    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
-    arrays = files.where(F.json_array_length("value").isNotNull())
-    return arrays.select(F.inline(F.from_json("value", f"array<struct<{schema}>>")))
+    """The records of :func:`read_json_array_files` alone."""
+    return read_json_array_files(spark, folder, schema)[0].drop("file_name", "position")
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ over a key, so the result does not depend on how messages are cut into micro-bat
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +149,9 @@ class RideTables:
     """The keyed ride, driver, user and driver-total tables, plus the message logs,
     kept under one root and advanced one micro-batch at a time.
 
+    A batch counts once all its tables are written and its marker is; readers see the tables and
+    logs of the newest such batch, never a mixture.
+
     Each table is bucketed by its key and a batch rewrites only the buckets its keys
     fall in. Rides are also kept bucketed by driver, so the totals of the drivers a batch
     touches are recomputed from those drivers' rides alone."""
@@ -259,42 +263,57 @@ class RideTables:
                 table.rewrite(batch_id, batch_latest,
                               lambda cur, bl=batch_latest, m=merge: bl if cur is None
                               else m(cur.unionByName(bl)), state=state[name])
+            self.spark.createDataFrame([(int(batch_id),)], "batch bigint").coalesce(1).write.mode("overwrite").json(
+                f"{self.root}/complete/{log}")
         finally:
             for df in held:
                 df.unpersist()
 
     # --- readers of the published state
+    def newest_batch(self) -> int | None:
+        """The newest batch that is complete in all tables, or None before the first."""
+        try:
+            return self.spark.read.schema("batch bigint").json(f"{self.root}/complete").agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return None
+
+    def _published(self, table: VersionedTable, columns: list[str]) -> DataFrame | None:
+        batch = self.newest_batch()
+        rows = None if batch is None else table.read(batch)
+        return None if rows is None else rows.select(*columns)
+
     def current_rides(self) -> DataFrame | None:
-        t = self.rides.read()
-        return None if t is None else t.select(*RIDE_COLUMNS)
+        return self._published(self.rides, RIDE_COLUMNS)
 
     def current_drivers(self) -> DataFrame | None:
-        t = self.drivers.read()
-        return None if t is None else t.select(*DRIVER_COLUMNS)
+        return self._published(self.drivers, DRIVER_COLUMNS)
 
     def current_users(self) -> DataFrame | None:
-        t = self.users.read()
-        return None if t is None else t.select(*USER_COLUMNS)
+        return self._published(self.users, USER_COLUMNS)
 
     def current_totals(self) -> DataFrame | None:
-        t = self.totals.read()
-        return None if t is None else t.select("driver_uuid", "total_distance")
+        return self._published(self.totals, ["driver_uuid", "total_distance"])
+
+    def _log(self, name: str, columns: list[str]) -> DataFrame:
+        """Messages of all complete batches."""
+        rows = self.spark.read.parquet(f"{self.root}/{name}")
+        return rows.where(F.col("batch") <= F.lit(self.newest_batch())).select(*columns)
 
     def good_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/good_messages").select(*GOOD_COLUMNS)
+        return self._log("good_messages", GOOD_COLUMNS)
 
     def bad_log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/bad_messages").select(
-            "partition", "offset", "timestamp", "key_text", "value_text")
+        return self._log("bad_messages", ["partition", "offset", "timestamp", "key_text", "value_text"])
 
 
 def run_ride_stream(stream: DataFrame, root: str, checkpoint: str,
-                    available_now: bool = True) -> RideTables:
+                    available_now: bool = True, first_batch: int = 0) -> RideTables:
     """Drive :class:`RideTables` from a message stream with a checkpoint; with
     ``available_now`` it processes everything present and stops. Restarting with the
-    same checkpoint resumes after the last committed batch."""
+    same checkpoint resumes after the last committed batch. A second stream onto the same tables, with
+    a checkpoint of its own, numbers its batches from ``first_batch``."""
     tables = RideTables(stream.sparkSession, root)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: tables.apply_batch(df, bid))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: tables.apply_batch(df, first_batch + bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
