@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratalake.llm.common import fold, read_corpus, texts_of
+from stratalake.llm.common import fold, read_corpus, saved, texts_of
 
 UNDETERMINED = "und"
 
@@ -138,18 +138,22 @@ def train(texts: list[str], languages: list[str], window: int = 160, n_filters:
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 1_000, max_chars: int = 2_000,
                   seed: int = 0) -> ByteNetwork | None:
-    """A network for the languages of ``labelled`` (text, lang), from at most
-    ``texts_per_language`` different texts of each, chosen by hash, and ``max_chars`` characters from a
-    hashed place of each. None if no text with a letter has a language."""
-    mix = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(mix, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
-    chosen = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", mix.alias("_mix"), F.substring("text", start.cast("int"), F.lit(max_chars)).alias("text"))
-    # Copies of a text have one hash and count once. Only hashes are shuffled to find the first ones.
-    ranked = chosen.select("lang", "_mix").distinct().withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_mix")))
-    first = ranked.where(F.col("_rank") <= texts_per_language).drop("_rank")
-    found = chosen.join(F.broadcast(first), ["lang", "_mix"]).dropDuplicates(["lang", "_mix"])
+    """A network for the languages of ``labelled`` (text, lang). It learns from a bounded sample: of
+    each language ``texts_per_language`` different pieces of ``max_chars`` characters, chosen by hash
+    among all pieces of all its texts. None if no text with a letter has a language."""
+    # Pieces are cut in one pass over a text, however long it is.
+    pieces = labelled.where(F.col("lang").isNotNull()).select("lang", F.explode(
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{max_chars}}}"), F.lit(0))).alias("text")).where(
+        F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64(F.lit(seed), "text").alias("_mix"), "text")
+    # Copies of a piece have one hash and count once. Only hashes are shuffled to find the first ones.
+    hashes = saved(pieces.select("lang", "_mix").distinct(), "piece-hashes")
+    sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    # Hashes are uniform, so a threshold leaves a few times the pieces wanted, of any language.
+    place = F.col("_mix").cast("double") / float(1 << 64) + 0.5
+    low = hashes.join(sizes, "lang").where(place * F.col("_n") <= 2 * texts_per_language + 100)
+    ranked = low.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_mix")))
+    first = ranked.where(F.col("_rank") <= texts_per_language).select("lang", "_mix")
+    found = pieces.join(F.broadcast(first), ["lang", "_mix"]).dropDuplicates(["lang", "_mix"])
     rows = sorted((r.lang, r._mix, r.text) for r in found.collect())
     return train([r[2] for r in rows], [r[0] for r in rows], seed=seed) if rows else None
 
