@@ -3,7 +3,7 @@ derive year, level band and per-nutrient normalized value, and build five report
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalake.functions.dates import parse_date
@@ -80,15 +80,24 @@ def enrich_food_rows(flat: DataFrame) -> DataFrame:
     return j.select(
         "fdcId", "description", "dataType", "foodCategory", "publishedDate", "nutrientName",
         "nutrientValue", "nutrientUnit",
-        F.year(parse_date("publishedDate", ("yyyy-MM-dd",))).alias("publicationYear"),
+        publication_year(),
         band("nutrientValue", NUTRIENT_LEVELS, "Low").alias("nutrientLevel"),
         normalized.alias("normalizedNutrientValue"))
 
 
+def publication_year() -> Column:
+    return F.year(parse_date("publishedDate", ("yyyy-MM-dd",))).alias("publicationYear")
+
+
 def food_rows_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_food_rows(flatten_foods(read_table(spark, folder, "food_docs")))
 
 
+def report_rows_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """What the single reports need of the flattened rows: no value normalized over the table."""
+    return flatten_foods(read_table(spark, folder, "food_docs")).select("*", publication_year())
+
+
 def nutrient_mean_by_unit(rows: DataFrame) -> DataFrame:
     return rows.groupBy("nutrientName", "nutrientUnit").agg(
         F.avg("nutrientValue").alias("avgNutrientValue"))
@@ -135,23 +144,23 @@ def food_reports_job(spark: SparkSession, files_path: str, reports_root: str) ->
 
 
 def nutrient_mean_by_unit_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return nutrient_mean_by_unit(food_rows_from_raw(spark, folder))
+    return nutrient_mean_by_unit(report_rows_from_raw(spark, folder))
 
 
 def nutrient_median_by_unit_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return nutrient_median_by_unit(food_rows_from_raw(spark, folder))
+    return nutrient_median_by_unit(report_rows_from_raw(spark, folder))
 
 
 def foods_per_nutrient_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return foods_per_nutrient(food_rows_from_raw(spark, folder))
+    return foods_per_nutrient(report_rows_from_raw(spark, folder))
 
 
 def nutrient_total_by_category_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return nutrient_total_by_category(food_rows_from_raw(spark, folder))
+    return nutrient_total_by_category(report_rows_from_raw(spark, folder))
 
 
 def nutrient_rows_per_year_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return nutrient_rows_per_year(food_rows_from_raw(spark, folder))
+    return nutrient_rows_per_year(report_rows_from_raw(spark, folder))
 
 
 # --------------------------------------------------------------- reference SQL (DuckDB)

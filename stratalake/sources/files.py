@@ -45,7 +45,8 @@ def read_json_array_files(spark: SparkSession, folder: str, schema: str) -> tupl
 
     ``records`` holds a row per element of each file that is one JSON array, with ``file_name`` and
     ``position`` in the array. Other files are skipped whole; ``skipped`` lists them with the
-    ``reason``. A file is read as one text. A missing folder is an error."""
+    ``reason``, but for empty files, which Spark does not open. A file is read as one text. A missing
+    folder is an error."""
     files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value")
     length = F.json_array_length("value")

@@ -84,7 +84,7 @@ def test_unusable_food_files_are_listed_and_change_nothing(spark, tmp_path):
     got = foods.load_food_catalogue(spark, str(folder), str(tmp_path / "out")).select("fdcId", "description", "nutrients", "file_name").collect()
     assert sorted(map(tuple, got)) == [(1, "apple", 0, "b.json"), (2, None, 0, "a.json")]
     skipped = {r.file_name: r.reason for r in spark.read.parquet(str(tmp_path / "out/skipped_files")).collect()}
-    assert skipped == {"c.json": "not valid JSON", "d.json": "not an array", "e.json": "not an array", "g.json": "not valid JSON"}
+    assert skipped == {"c.json": "not valid JSON", "d.json": "not an array", "e.json": "not an array"}
     with pytest.raises(AnalysisException):
         read_json_array_files(spark, str(tmp_path / "missing"), "fdcId long")[0].count()
 

@@ -204,3 +204,17 @@ def test_command_line_job(spark):
     out = _tmp() + "/films"
     main(["plans.rentals.films_per_category_from_raw", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).columns == ["category", "film_count"]
+
+
+class _SlowSecondDate:
+    def fetch(self, date, page):
+        if date == "d2":
+            raise TimeoutError("no answer")
+        return (200, [{"client": date}]) if page == 1 else (404, None)
+
+
+def test_backfill_lands_the_dates_beside_one_that_times_out(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="date d2 page 1: TimeoutError"):
+        paginated.backfill_sales(spark, ["d1", "d2", "d3"], _SlowSecondDate(), str(tmp_path / "raw"))
+    landed = paginated.read_landed_sales(spark, str(tmp_path / "raw"))
+    assert sorted(r.sale_date for r in landed.collect()) == ["d1", "d3"]
