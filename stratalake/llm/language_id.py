@@ -150,7 +150,8 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 1_000, max_char
     sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     # Hashes are uniform, so a threshold leaves a few times the pieces wanted, of any language.
     place = F.col("_mix").cast("double") / float(1 << 64) + 0.5
-    low = hashes.join(sizes, "lang").where(place * F.col("_n") <= 2 * texts_per_language + 100)
+    # One row per language; the network has a class for each.
+    low = hashes.join(F.broadcast(sizes), "lang").where(place * F.col("_n") <= 2 * texts_per_language + 100)
     ranked = low.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_mix")))
     first = ranked.where(F.col("_rank") <= texts_per_language).select("lang", "_mix")
     found = pieces.join(F.broadcast(first), ["lang", "_mix"]).dropDuplicates(["lang", "_mix"])
