@@ -194,7 +194,7 @@ def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield record_batch(_NODES, list(zip(*done)) or [[]] * len(_NODES))
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, paths_per_range: int = 1_000,
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, paths_per_range: int = 100,
                 most_ranges: int = 10_000, splitter_turns: int = 100) -> DataFrame:
     """One row per distinct opening (node) of the conversations in ``turns`` (conv_id, turn, role,
     text), from the empty one at depth 0 on: conv_id (the smallest that starts so), depth,
