@@ -17,8 +17,7 @@ from stratalake.operators.reshape import date_spine, pivot
 from stratalake.operators.sampling import number_repeats, sample_fraction, sample_stratified
 from stratalake.operators.stats import column_values, quantiles_approx, quantiles_exact, rollup_totals
 from stratalake.plans.retail import (SALES_AND_GOLD_CTE, SILVER_SALES_COLUMNS, SILVER_SALES_CTE,
-                                     gold_from_raw, sales_from_raw, silver_sales)
-from stratalake.sources.tables import read_table
+                                     gold_from_raw, sales_from_raw)
 
 
 def sales_with_buyers(sales: DataFrame, gold: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stratalake.operators import checks as Q
 from stratalake.operators.sampling import number_repeats
 from stratalake.plans import customer_history, rental_checks, sales_reports
-from stratalake.plans.retail import CUSTOMER_COLUMNS
 from stratalake.sources.tables import read_table
 from stratalake.streaming.history import SnapshotHistory
 from stratalake.streaming.versioned import VersionedTable
