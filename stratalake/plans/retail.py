@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stratalake.functions.dates import parse_date, whole_years_between
 from stratalake.functions.text import WHITE_SPACE, blank_to_null, parse_base10_long, strip_ws
 from stratalake.operators.relational import latest_per_key
+from stratalake.session import run_folder
 from stratalake.sources.tables import read_table
 
 BRONZE_SALES_COLUMNS = ["CustomerId", "PurchaseDate", "Product", "Price"]
@@ -130,6 +131,18 @@ def silver_sales_job(spark: SparkSession, bronze: DataFrame, silver_path: str,
     return spark.read.parquet(silver_path).select(*SILVER_SALES_COLUMNS)
 
 
+def silver_partition_counts(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Rows stored in each purchase_date partition; no column is read for it."""
+    return spark.read.parquet(silver_path).groupBy("purchase_date").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def sales_silver_partition_counts_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Partition counts of silver sales once they are written. Late rows count under their purchase date."""
+    root = run_folder(spark, "silver-partitions")
+    silver_sales_job(spark, read_table(spark, folder, "sales_raw"), f"{root}/silver", f"{root}/rejects")
+    return silver_partition_counts(spark, f"{root}/silver")
+
+
 # ----------------------------------------------------------------------- customers
 
 def clean_customer_rows(dumps: DataFrame) -> DataFrame:
@@ -304,6 +317,8 @@ silver_sales AS (
     AND p_product_name IS NOT NULL AND p_price IS NOT NULL
 )"""
 
+SILVER_PARTITION_COUNTS_SQL = "WITH " + SILVER_SALES_CTE + " SELECT purchase_date, count(*) FROM silver_sales GROUP BY purchase_date"
+
 SILVER_CUSTOMERS_CTE = r"""
 customer_rows AS (
   SELECT dump_date,

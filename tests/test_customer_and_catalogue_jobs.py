@@ -15,6 +15,21 @@ from stratalake.functions.text import is_email, recode
 from stratalake.plans import customer_reports, flowers, foods, retail, star_schema
 from stratalake.sources.files import materialize, read_json_array_files
 from stratalake.sources.tables import read_table
+from tests.compare import assert_same
+from tests.conftest import data_dir
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_jobs_equal_their_sql(spark, duck_views, scale):
+    folder = data_dir(scale)
+    con = duck_views(folder)
+    for job, sql in (
+            (customer_reports.client_feature_mart_from_raw, customer_reports.CLIENT_FEATURE_MART_SQL),
+            (customer_reports.customer_signup_calendar_from_raw, customer_reports.CUSTOMER_SIGNUP_CALENDAR_SQL),
+            (customer_reports.buyer_notification_list_from_raw, customer_reports.BUYER_NOTIFICATION_LIST_SQL),
+            (star_schema.sales_star_schema_from_raw, star_schema.SALES_STAR_SCHEMA_SQL),
+            (retail.sales_silver_partition_counts_from_raw, retail.SILVER_PARTITION_COUNTS_SQL)):
+        assert_same(job(spark, folder), con, sql)
 
 
 def test_star_schema_facts_fit_their_dimensions(spark, sf001, tmp_path):
