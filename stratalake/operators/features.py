@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratalake.operators.ordering import global_index, ntile_from_index
+from stratalake.operators.ordering import global_index, ntile_from_index, running_total
 from stratalake.operators.sampling import unit_draw
 from stratalake.operators.stats import quantiles_exact
 
@@ -179,34 +179,50 @@ def bins_quantile(df: DataFrame, column: str, k: int, tiebreak: str, out: str,
 
 def bins_quantile_many(df: DataFrame, columns: Sequence[str], k: int, tiebreak: str,
                        outs: Sequence[str], rows_per_partition: int = 2_000_000) -> DataFrame:
-    """:func:`bins_quantile` for several numeric columns in one ordering pass.
+    """:func:`bins_quantile` for several numeric columns, without sorting or joining the table.
 
-    The non-NULL values of all columns are stacked as (column, value, tiebreak) rows and
-    numbered once in that order; a column's positions start after the row counts of the
-    columns sorted before it (a handful of numbers, one per column). The bins are pivoted
-    back to one row per tiebreak key and joined to ``df`` once."""
+    Counts per value show at which value each bin begins. Only the rows that share such a value are
+    put in order of ``tiebreak``, to find the first one of the next bin. A row's bin then follows from
+    comparisons with these few values."""
     names = list(columns)
-    stacked = df.select(tiebreak, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v"))
-        for i, c in enumerate(names)])).alias("_s")).select(tiebreak, "_s._c", "_s._v") \
-        .where(F.col("_v").isNotNull())
-    counts = {r["_c"]: r["count"] for r in stacked.groupBy("_c").count().collect()}
-    sizes = [int(counts.get(i, 0)) for i in range(len(names))]
-    starts = [sum(sizes[:i]) for i in range(len(names))]
-    indexed = global_index(stacked, [F.col("_c").asc(), F.col("_v").asc(), F.col(tiebreak).asc()],
-                           "_pos", rows_per_partition, n_rows=sum(sizes))
-    binned = None
-    for i in range(len(names)):
-        if sizes[i] == 0:
-            continue
-        b = ntile_from_index(F.col("_pos") - F.lit(starts[i]), sizes[i], k)
-        binned = F.when(F.col("_c") == i, b) if binned is None else binned.when(F.col("_c") == i, b)
-    if binned is None:
-        return df.select("*", *[F.lit(None).cast("int").alias(o) for o in outs])
-    bins = indexed.select(tiebreak, "_c", binned.alias("_b"))
-    wide = bins.groupBy(tiebreak).agg(*[F.max(F.when(F.col("_c") == i, F.col("_b"))).alias(o)
-                                        for i, o in enumerate(outs)])
-    return df.join(wide, tiebreak, "left")
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(names)]))).where("_v IS NOT NULL")
+    placed = running_total(stacked.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n")), ["_c", "_v"], "_n", "_upto",
+                           rows_per_partition)
+    sizes = {r["_c"]: r for r in placed.groupBy("_c").agg(  # one row per column
+        F.sum("_n").alias("n"), F.min(F.col("_upto") - F.col("_n")).alias("start")).collect()}
+    # Place of the first row of each bin but the lowest; the first bins hold one row more.
+    begins = {(i, r["start"] + j * (r["n"] // k) + min(j, r["n"] % k)) for i, r in sizes.items()
+              for j in range(1, k) if j * (r["n"] // k) + min(j, r["n"] % k) < r["n"]}
+    first = F.col("_upto") - F.col("_n")
+    at_cut = F.lit(False)
+    for _, place in begins:
+        at_cut = at_cut | ((first <= place) & (F.col("_upto") > place))
+    cuts = placed.where(at_cut).collect() if begins else []  # at most one row per bin
+    # (column, value, rows of that value that stay below) for each begin.
+    found = sorted((i, r["_v"], place - r["_upto"] + r["_n"], r["_n"]) for i, place in begins
+                   for r in cuts if r["_upto"] - r["_n"] <= place < r["_upto"])
+    split = sorted({(i, v, n) for i, v, below, n in found if below})
+    starts = {(i, v): sum(n for *_, n in split[:g]) for g, (i, v, _) in enumerate(split)}
+    leaders = {}
+    if split:
+        groups = F.array_compact(F.array(*[F.when(F.col(names[i]).cast("double") == v, g) for g, (i, v, _) in enumerate(split)]))
+        tied = df.select(tiebreak, F.explode(groups).alias("_g"))
+        wanted = [starts[i, v] + below for i, v, below, _ in found if below]
+        order = [F.col("_g").asc(), F.col(tiebreak).asc()]
+        leaders = {r["_pos"]: r[tiebreak] for r in global_index(
+            tied, order, "_pos", rows_per_partition, n_rows=sum(n for *_, n in split)).where(F.col("_pos").isin(wanted)).collect()}
+
+    def bin_of(i: int) -> Column:
+        value, number = F.col(names[i]).cast("double"), F.lit(1)
+        for c, v, below, _ in found:
+            if c == i:
+                above = value > v
+                reached = (value == v) & (F.col(tiebreak) >= F.lit(leaders[starts[i, v] + below])) if below else value == v
+                number = number + F.when(above | reached, 1).otherwise(0)
+        return F.when(value.isNotNull(), number).cast("int")
+
+    return df.select("*", *[bin_of(i).alias(out) for i, out in enumerate(outs)])
 
 
 # ------------------------------------------------------------------- encoders

@@ -174,3 +174,20 @@ def test_exact_quantiles_in_one_or_many_ranges(spark):
             want = np.quantile([v for g, v in rows if g == k and v is not None], probs)
             assert np.allclose(got[k], want)
     assert quantiles_exact(df.limit(0), "v", [0.5], ["m"]).collect()[0].m is None
+
+
+def test_quantile_bins_of_many_columns_equal_ntile(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from stratalake.operators.features import bins_quantile_many
+    rng = random.Random(3)
+    rows = [(i, rng.choice([1.0, 1.0, 2.5, 3.0, None]), rng.random(), 7.0, None, float(i) if i < 3 else None) for i in range(103)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, e double")
+    names = ["a", "b", "c", "d", "e"]
+    for k, rows_per_partition in ((5, 2_000_000), (4, 25)):
+        got = bins_quantile_many(df, names, k, "id", [f"{x}_bin" for x in names], rows_per_partition).orderBy("id").collect()
+        for x in names:
+            want = df.where(F.col(x).isNotNull()).withColumn("bin", F.ntile(k).over(Window.orderBy(x, "id"))).collect()
+            assert {r.id: r[f"{x}_bin"] for r in got if r[f"{x}_bin"] is not None} == {r.id: r.bin for r in want}
