@@ -113,43 +113,116 @@ def log10_likelihoods(model: MarkovModel, classes: np.ndarray, lengths: np.ndarr
     return out
 
 
-def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray
-                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and emissions of the sequences (the E step), in single
-    precision: each step is scaled anew, so errors don't build up."""
+def text_pieces(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of pieces of at most ``size`` tokens in each text, and all their lengths."""
+    n = -(-lengths // size)
+    sizes = np.full(n.sum(), size)
+    sizes[np.cumsum(n) - 1] = lengths - (n - 1) * size
+    return n, sizes
+
+
+def piece_borders(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray, size: int
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """What the pieces of a text need to know of each other, one row per piece: how likely each state
+    is at its first token given all earlier tokens, and how likely the tokens after the piece are for
+    each state at the first of them.
+
+    All pieces are first multiplied out to one matrix each, side by side; only these are chained."""
+    n, sizes = text_pieces(lengths, size)
+    order, alive = by_step(sizes)
+    starts = (np.cumsum(sizes) - sizes)[order]
+    width = len(model.start)
+    carry = np.tile(np.eye(width, dtype=model.moves.dtype), (len(sizes), 1))
+    emit = model.emit / model.emit.max(axis=1, keepdims=True)
+    for t, k in enumerate(alive):
+        seen = np.take(emit, classes[starts[:k] + t], axis=0)
+        step = (carry[:k * width].reshape(k, width, width) * seen[:, None, :]).reshape(-1, width)
+        np.matmul(step, model.moves, out=carry[:k * width])
+        if t % 8 == 7 or k > alive[min(t + 1, len(alive) - 1)]:
+            every = carry[:k * width].reshape(k, -1)
+            every /= (every @ np.ones(width * width, every.dtype))[:, None]
+    carry = carry.reshape(-1, width, width)
+    carry[order] = carry.copy()
+    enter = np.tile(model.start, (len(sizes), 1))
+    ahead = np.ones_like(enter)
+    order, alive = by_step(n)
+    starts = (np.cumsum(n) - n)[order]
+    for p in range(1, len(alive)):
+        at = starts[:alive[p]] + p
+        to = np.einsum("ni,nij->nj", enter[at - 1], carry[at - 1])
+        enter[at] = to / to.sum(axis=1, keepdims=True)
+    for p in range(len(alive) - 1, 0, -1):
+        at = starts[:alive[p]] + p
+        back = np.einsum("nij,nj->ni", carry[at], ahead[at])
+        ahead[at - 1] = back / back.sum(axis=1, keepdims=True)
+    return enter, ahead
+
+
+def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray, size: int = 1024,
+                    tokens_at_once: int = 2_000_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected first states, moves and emissions of whole texts (the E step), in single
+    precision: each step is scaled anew, so errors don't build up.
+
+    Texts of more than ``size`` tokens are worked on in pieces that know what comes before and
+    after them. The counts are the same for any size; memory depends on ``tokens_at_once``."""
     model = MarkovModel(*(np.asarray(x, np.float32) for x in (model.start, model.moves, model.emit)))
+    n, sizes = text_pieces(lengths, size)
+    first, last = np.cumsum(n) - n, np.cumsum(n) - 1
+    enter = np.tile(model.start, (len(sizes), 1))
+    ahead = np.ones_like(enter)
+    if (n > 1).any():
+        long = np.repeat(n > 1, n)
+        enter[long], ahead[long] = piece_borders(model, classes[np.repeat(n > 1, lengths)], lengths[n > 1], size)
+    goes_on = np.ones((len(sizes), 1), np.float32)
+    goes_on[last] = 0
+    begins = np.zeros(len(sizes), bool)
+    begins[first] = True
+    ends = np.cumsum(sizes)
+    total = [np.zeros(x.shape) for x in (model.start, model.moves, model.emit)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // tokens_at_once)) + 1).tolist(), len(sizes)]
+    for a, b in zip(cuts, cuts[1:]):
+        counts = _piece_counts(model, classes[ends[a] - sizes[a]:ends[b - 1]], sizes[a:b], begins[a:b], enter[a:b],
+                               ahead[a:b], goes_on[a:b])
+        for x, y in zip(total, counts):
+            x += y
+    return tuple(total)
+
+
+def _piece_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray, begins: np.ndarray, enter: np.ndarray,
+                  ahead: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over pieces, each between its own borders. The move out of a piece that
+    ``goes_on`` is counted with it."""
     order, alive = by_step(lengths)
     starts = (np.cumsum(lengths) - lengths)[order]
+    enter, ahead, goes_on, begins = enter[order], ahead[order], goes_on[order], begins[order]
     seen = [classes[starts[:n] + t] for t, n in enumerate(alive)]
     emit = [np.take(model.emit, c, axis=0) for c in seen]
     forward, a, ones = [], None, np.ones(len(model.start), np.float32)
     for t, n in enumerate(alive):
-        a = (model.start if a is None else a[:n] @ model.moves) * emit[t]
+        a = (enter if a is None else a[:n] @ model.moves) * emit[t]
         scale = (a @ ones)[:, None]
         a = a / scale
         emit[t] /= scale
         forward.append(a)
-    moves, states, b = np.zeros(model.moves.shape), [], np.ones_like(forward[-1])
+    moves, states, b = np.zeros(model.moves.shape), [], None
     for t in range(len(alive) - 1, -1, -1):
-        if t + 1 < len(alive):
-            ahead = b * emit[t + 1]
-            moves += forward[t][:alive[t + 1]].T @ ahead
-            b = np.ones_like(forward[t])
-            b[:alive[t + 1]] = ahead @ model.moves.T
+        on = alive[t + 1] if t + 1 < len(alive) else 0
+        back = np.empty_like(forward[t])
+        if on:
+            follows = b * emit[t + 1]
+            moves += forward[t][:on].T @ follows
+            back[:on] = follows @ model.moves.T
+        if on < alive[t]:  # the last tokens of their pieces
+            ending = forward[t][on:]
+            after = ahead[on:alive[t]] @ model.moves.T
+            scale = ((ending * after) @ ones)[:, None]
+            back[on:] = after / scale
+            moves += ending.T @ (ahead[on:alive[t]] / scale * goes_on[on:alive[t]])
+        b = back
         states.append(forward[t] * b)
     flat, weight = np.concatenate(seen[::-1]), np.concatenate(states)
     emitted = np.stack([np.bincount(flat, w, len(model.emit)) for w in weight.T], axis=1)
-    return states[-1].sum(axis=0), moves * model.moves, emitted
-
-
-def training_pieces(lengths: np.ndarray, held: np.ndarray, size: int = 128) -> tuple[np.ndarray, np.ndarray]:
-    """Which tokens are trained on, and the lengths of the sequences they form: a text of more
-    than ``size`` tokens is trained as consecutive sequences of that length."""
-    kept = lengths[~held]
-    n = -(-kept // size)
-    pieces = np.full(n.sum(), size)
-    pieces[np.cumsum(n) - 1] = kept - (n - 1) * size
-    return np.repeat(~held, lengths), pieces
+    return states[-1][begins].sum(axis=0), moves * model.moves, emitted
 
 
 def baum_welch(blocks: DataFrame, n_states: int, n_classes: int, iterations: int, seed: int) -> MarkovModel:
@@ -164,11 +237,10 @@ def baum_welch(blocks: DataFrame, n_states: int, n_classes: int, iterations: int
             total = np.zeros((n_classes + 1 + n_states, n_states))
             for batch in batches:
                 for lengths, held, tokens, classes in zip(*batch.columns):
-                    chosen, pieces = training_pieces(
-                        lengths.values.to_numpy(), held.values.to_numpy(zero_copy_only=False))
-                    if len(pieces):
-                        seen = classes.values.to_numpy()[np.frombuffer(tokens.as_buffer(), np.int32)[chosen]]
-                        first, moves, emitted = expected_counts(model, seen, pieces)
+                    sizes, trained = lengths.values.to_numpy(), ~held.values.to_numpy(zero_copy_only=False)
+                    if trained.any():
+                        words = np.frombuffer(tokens.as_buffer(), np.int32)[np.repeat(trained, sizes)]
+                        first, moves, emitted = expected_counts(model, classes.values.to_numpy()[words], sizes[trained])
                         total += np.concatenate([emitted, first[None], moves])
             rows = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
