@@ -77,3 +77,10 @@ def add_interval(c, datepart: str, n: int) -> Column:
 def units_between(start, end, datepart: str) -> Column:
     """Whole ``datepart`` units from ``start`` to ``end``."""
     return F.timestamp_diff(datepart.upper(), _col(start), _col(end))
+
+
+def local_micros(c) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp_ntz, the same in any session time zone."""
+    v = _col(c)
+    seconds = (F.unix_date(v.cast("date")).cast("long") * 24 + F.hour(v)) * 3600 + F.minute(v) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), v) * 1_000_000).cast("long")

@@ -1,13 +1,15 @@
 """Film-rental store questions: films per category, top actors, revenue per category
-through a refreshed stored aggregate, films without stock, orphan payments."""
+through a refreshed stored aggregate, films without stock, films that run out, orphan payments."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalake.functions.dates import local_micros
 from stratalake.functions.text import concat_names
 from stratalake.operators.checks import check_relationships
+from stratalake.operators.levels import running_levels
 from stratalake.operators.relational import anti_join, ranked_top_k, top_k
 from stratalake.sources.tables import read_table
 
@@ -124,6 +126,42 @@ def payment_orphan_rentals_from_raw(spark: SparkSession, folder: str) -> DataFra
                                   read_table(spark, folder, "rental"))
 
 
+DAY = 24 * 3600 * 1_000_000  # microseconds
+
+
+def film_store_shortages(inventory: DataFrame, rental: DataFrame, start: str = "2024-01-01",
+                         end: str = "2024-07-01") -> DataFrame:
+    """For each store and film the copies held, the most of them that were out at one moment from
+    ``start`` to ``end`` (excluded), and the hours within it in which all were out.
+
+    A copy is out from rental to return, or for good; a rental that returns before it starts does not
+    count. Rentals of one copy may overlap, so they first become the times at which the copy left
+    and came back; these are then counted per store and film."""
+    first, last = (local_micros(F.lit(d).cast("timestamp_ntz")) for d in (start, end))
+    left, back = local_micros("rental_date"), F.coalesce(local_micros("return_date"), last)
+    times = rental.where("return_date IS NULL OR return_date > rental_date").select(
+        "inventory_id", F.greatest(left, first).alias("_from"), F.least(back, last).alias("_to")).where("_from < _to")
+    events = times.select("inventory_id", F.inline(F.array(
+        F.struct(F.col("_from").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("_to").alias("moment"), F.lit(-1).alias("change")))))
+    is_out, was_out = F.col("level") > 0, F.col("level") > F.col("change")
+    moves = running_levels(events, ["inventory_id"], DAY).select(
+        "inventory_id", "moment", (is_out.cast("int") - was_out.cast("int")).alias("change")).where("change <> 0")
+    place = ["store_id", "film_id"]
+    copies = inventory.groupBy(*place).agg(F.count(F.lit(1)).alias("copies"))
+    levels = running_levels(moves.join(inventory.select("inventory_id", *place), "inventory_id"), place, DAY)
+    lasting = F.when(F.col("level") == F.col("copies"), F.col("until") - F.col("moment"))
+    short = levels.join(copies, place).groupBy(*place).agg(
+        F.max("level").alias("peak_out"), (F.sum(lasting) / 3_600_000_000).alias("hours_unavailable"))
+    return copies.join(short, place, "left").select(
+        *place, "copies", F.coalesce("peak_out", F.lit(0)).cast("long").alias("peak_out"),
+        F.coalesce("hours_unavailable", F.lit(0.0)).alias("hours_unavailable"))
+
+
+def film_store_shortages_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return film_store_shortages(read_table(spark, folder, "inventory"), read_table(spark, folder, "rental"))
+
+
 # --------------------------------------------------------------- reference SQL (DuckDB)
 
 FILMS_PER_CATEGORY_SQL = """
@@ -156,3 +194,19 @@ GROUP BY nm ORDER BY n DESC, nm LIMIT 3"""
 PAYMENT_ORPHAN_RENTALS_SQL = """
 SELECT p.payment_id, p.rental_id, p.amount FROM payment p
 WHERE p.rental_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)"""
+
+FILM_STORE_SHORTAGES_SQL = """
+WITH stock AS (SELECT store_id, film_id, count(*) AS copies FROM inventory GROUP BY ALL),
+away AS (
+  SELECT store_id, film_id, inventory_id, greatest(rental_date, TIMESTAMP '2024-01-01') AS s,
+    least(coalesce(return_date, TIMESTAMP '2024-07-01'), TIMESTAMP '2024-07-01') AS e
+  FROM rental JOIN inventory USING (inventory_id) WHERE return_date IS NULL OR return_date > rental_date),
+moments AS (
+  SELECT *, lead(m) OVER (PARTITION BY store_id, film_id ORDER BY m) AS following FROM (
+    SELECT store_id, film_id, s AS m FROM away WHERE s < e UNION SELECT store_id, film_id, e FROM away WHERE s < e)),
+levels AS (
+  SELECT store_id, film_id, m, following, count(DISTINCT inventory_id) AS n_out
+  FROM moments JOIN away USING (store_id, film_id) WHERE s <= m AND m < e GROUP BY ALL)
+SELECT store_id, film_id, copies, coalesce(max(n_out), 0),
+  coalesce(sum(epoch_us(following) - epoch_us(m)) FILTER (WHERE n_out = copies), 0) / 3600000000
+FROM stock LEFT JOIN levels USING (store_id, film_id) GROUP BY ALL"""

@@ -8,7 +8,7 @@ rides use the batch form of the same latest-wins rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratalake.functions.dates import parse_local_datetime
@@ -164,6 +164,23 @@ def ride_price_per_km_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return ride_price_per_km(current_rides_from_raw(spark, folder))
 
 
+def ride_price_corrections(good: DataFrame) -> DataFrame:
+    """A row per message that changes the price of its ride: who is charged or refunded what.
+
+    It is read off the log of all good messages, not kept up by each batch, so a message that arrives
+    after its successor gives the same ledger as one on time. NULL counts as a price of its own."""
+    of_ride = Window.partitionBy("ride_uuid").orderBy("timestamp", "partition", "offset")
+    told = good.select("partition", "offset", "ride_uuid", "user_uuid", F.col("timestamp").alias("corrected_at"),
+                       F.lag("price").over(of_ride).alias("old_price"), F.col("price").alias("new_price"),
+                       F.row_number().over(of_ride).alias("_n"))
+    changed = (F.col("_n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price"))
+    return told.where(changed).drop("_n").withColumn("difference", F.col("new_price") - F.col("old_price"))
+
+
+def ride_price_corrections_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return ride_price_corrections(run_stream_from_raw(spark, folder, "price_corrections").good_log())
+
+
 def great_circle_distances(points: DataFrame) -> DataFrame:
     """Distance in miles and kilometres between (pickup_lat, pickup_lon) and
     (dropoff_lat, dropoff_lon) per ride."""
@@ -287,3 +304,9 @@ nxt AS (
     ORDER BY ef ASC NULLS LAST, ex ASC NULLS LAST) AS next_ef FROM triples)
 SELECT driver_uuid, ef, ex, next_ef FROM nxt
 WHERE ef IS NULL OR ex IS NULL OR NOT (ef < ex) OR (next_ef IS NOT NULL AND ex > next_ef)"""
+
+RIDE_PRICE_CORRECTIONS_SQL = "WITH " + _MESSAGES_CTE + """
+SELECT "partition", "offset", ride_uuid, user_uuid, "timestamp", old_price, price, price - old_price FROM (
+  SELECT *, lag(price) OVER w AS old_price, row_number() OVER w AS n FROM split
+  WINDOW w AS (PARTITION BY ride_uuid ORDER BY "timestamp", "partition", "offset"))
+WHERE n > 1 AND price IS DISTINCT FROM old_price"""
