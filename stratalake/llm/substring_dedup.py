@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from stratalake.llm.common import ascii_words, read_corpus, saved, texts_of
 from stratalake.llm.fm_index import WordIndex
@@ -118,10 +119,9 @@ def first_places(passages: DataFrame, n_shards: int, window: int = WINDOW) -> Da
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, passages_per_shard: int = 40_000) -> DataFrame:
     """Per document (``doc``) the starts of its windows that also start earlier (``starts``)."""
-    # Counted and joined back, not in a window: a run that many documents hold is spread over tasks.
-    runs = saved(window_runs(docs, window), "runs")
-    repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("run")
-    found = saved(runs.join(repeated, "run"), "repeated-runs")
+    same = Window.partitionBy("run")
+    found = saved(window_runs(docs, window).withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1").drop("_n"),
+                  "repeated-runs")
     wanted = saved(found.groupBy("run", "passage").agg(
         F.min(F.struct("doc", "start")).alias("at"), F.first("n").alias("n")).select(
         "run", "passage", "at.*", "n"), "passages")
