@@ -51,19 +51,23 @@ def unified_users(users: DataFrame, drivers: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- streaming jobs
 
+def messages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ride messages table of ``folder`` as a file stream, stored as one file or as a folder of files."""
+    # Spark takes the path of a single file for a stream only as a pattern.
+    return RS.read_message_files_stream(spark, f"{folder.rstrip('/')}/[{MESSAGES[0]}]{MESSAGES[1:]}.parquet", "*")
+
+
 def run_stream_from_raw(spark: SparkSession, folder: str, name: str) -> RS.RideTables:
     """Stream the ride messages table of ``folder`` through the ride tables, in a new run
     folder with its own checkpoint, until everything present is processed."""
     root = run_folder(spark, name)
-    stream = RS.read_message_files_stream(spark, folder, f"{MESSAGES}.parquet")
-    return RS.run_ride_stream(stream, f"{root}/tables", f"{root}/checkpoint")
+    return RS.run_ride_stream(messages_stream(spark, folder), f"{root}/tables", f"{root}/checkpoint")
 
 
 def ride_message_decode_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages, written by a file stream with a checkpoint and read back."""
     root = run_folder(spark, "ride_decode")
-    stream = RS.read_message_files_stream(spark, folder, f"{MESSAGES}.parquet")
-    q = (RS.decode_messages(stream).writeStream.format("parquet")
+    q = (RS.decode_messages(messages_stream(spark, folder)).writeStream.format("parquet")
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
          .start(f"{root}/decoded"))
     q.awaitTermination()

@@ -112,3 +112,27 @@ def test_stream_with_late_batches(spark):
     assert rows_of_spark(tables.current_totals()) == rows_of_spark(want_totals)
     assert rows_of_spark(tables.current_drivers()) == rows_of_spark(
         RS.latest_drivers(RS.driver_versions(good)).select(*RS.DRIVER_COLUMNS))
+
+
+# What a stream over a table of several files publishes, and the reference SQL of the same.
+STREAMED = {
+    "totals": (lambda t: t.current_totals(), P.DRIVER_DISTANCE_TOTALS_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def several_files(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("several-files")
+    read_table(spark, data_dir("odd"), "ride_messages").repartition(3).write.parquet(f"{folder}/ride_messages.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, several_files):
+    return P.run_stream_from_raw(spark, several_files, "several_files")
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED))
+def test_stream_reads_a_table_of_several_files(duck_views, streamed, name):
+    published, sql = STREAMED[name]
+    assert_same(published(streamed), duck_views(data_dir("odd")), sql)
