@@ -117,6 +117,7 @@ def test_stream_with_late_batches(spark):
 # What a stream over a table of several files publishes, and the reference SQL of the same.
 STREAMED = {
     "totals": (lambda t: t.current_totals(), P.DRIVER_DISTANCE_TOTALS_SQL),
+    "drivers": (lambda t: t.current_drivers(), P.DRIVERS_CURRENT_SQL),
 }
 
 
