@@ -119,6 +119,7 @@ STREAMED = {
     "totals": (lambda t: t.current_totals(), P.DRIVER_DISTANCE_TOTALS_SQL),
     "drivers": (lambda t: t.current_drivers(), P.DRIVERS_CURRENT_SQL),
     "bad": (lambda t: t.bad_log(), P.RIDE_BAD_MESSAGES_SQL),
+    "split": (lambda t: t.good_log(), P.RIDE_ENVELOPE_SPLIT_SQL),
 }
 
 
