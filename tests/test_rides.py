@@ -120,6 +120,7 @@ STREAMED = {
     "drivers": (lambda t: t.current_drivers(), P.DRIVERS_CURRENT_SQL),
     "bad": (lambda t: t.bad_log(), P.RIDE_BAD_MESSAGES_SQL),
     "split": (lambda t: t.good_log(), P.RIDE_ENVELOPE_SPLIT_SQL),
+    "corrections": (lambda t: P.ride_price_corrections(t.good_log()), P.RIDE_PRICE_CORRECTIONS_SQL),
 }
 
 
