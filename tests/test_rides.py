@@ -121,6 +121,7 @@ STREAMED = {
     "bad": (lambda t: t.bad_log(), P.RIDE_BAD_MESSAGES_SQL),
     "split": (lambda t: t.good_log(), P.RIDE_ENVELOPE_SPLIT_SQL),
     "corrections": (lambda t: P.ride_price_corrections(t.good_log()), P.RIDE_PRICE_CORRECTIONS_SQL),
+    "rides": (lambda t: t.current_rides(), P.RIDES_CURRENT_SQL),
 }
 
 
