@@ -122,6 +122,7 @@ STREAMED = {
     "split": (lambda t: t.good_log(), P.RIDE_ENVELOPE_SPLIT_SQL),
     "corrections": (lambda t: P.ride_price_corrections(t.good_log()), P.RIDE_PRICE_CORRECTIONS_SQL),
     "rides": (lambda t: t.current_rides(), P.RIDES_CURRENT_SQL),
+    "users": (lambda t: t.current_users(), P.USERS_CURRENT_SQL),
 }
 
 
