@@ -142,3 +142,7 @@ def streamed(spark, several_files):
 def test_stream_reads_a_table_of_several_files(duck_views, streamed, name):
     published, sql = STREAMED[name]
     assert_same(published(streamed), duck_views(data_dir("odd")), sql)
+
+
+def test_decoding_reads_a_table_of_several_files(spark, duck_views, several_files):
+    assert_same(P.ride_message_decode_from_raw(spark, several_files), duck_views(data_dir("odd")), P.RIDE_MESSAGE_DECODE_SQL)
