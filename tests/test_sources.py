@@ -174,6 +174,22 @@ def test_pages_are_read_by_path_and_by_address(tmp_path):
             paginated.FolderTransport(f"{root}/missing").fetch("d1", 1)
 
 
+def test_many_pages_are_served_from_one_file(spark, tmp_path):
+    for block, pages in enumerate([(1, 2), (3,)]):  # made-up pages, two to a block
+        folder = tmp_path / "api" / "date=d1" / f"block={block}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text("".join(f'{p}\t[{{"client": "{p}"}}]\n' for p in reversed(pages)))
+    for root in (str(tmp_path / "api"), f"file:{tmp_path}/api"):
+        served = paginated.PageBlockTransport(root, block_pages=2)
+        assert [served.fetch("d1", p) for p in (1, 2, 3, 4, 5)] == [
+            *[(200, [{"client": str(p)}]) for p in (1, 2, 3)], (404, None), (404, None)]
+        assert served.fetch("d2", 1) == (404, None)
+    with pytest.raises(FileNotFoundError):
+        paginated.PageBlockTransport(f"{tmp_path}/missing").fetch("d1", 1)
+    landed = paginated.backfill_sales(spark, ["d1", "d2"], paginated.PageBlockTransport(str(tmp_path / "api"), 2), f"{tmp_path}/raw")
+    assert sorted((r.sale_date, r.client) for r in landed.collect()) == [("d1", "1"), ("d1", "2"), ("d1", "3")]
+
+
 def test_a_sales_folder_counts_once(spark, tmp_path):
     from stratalake.streaming.sales_folders import run_sales_folder_stream
 
