@@ -154,14 +154,17 @@ def flower_measures_long_from_raw(spark: SparkSession, folder: str) -> DataFrame
 
 # -------------------------------------------------------------------- training
 
-def _model_rows(mart: DataFrame, seed: int) -> DataFrame:
+def _model_rows(mart: DataFrame, seed: int, rows_per_partition: int = 100_000) -> DataFrame:
+    """The mart's complete rows with their label and split, dealt evenly over tasks. The stored mart is so
+    small for its rows that Spark would read, and then train on, very many of them in one task."""
     features = mart_feature_columns()
     label = f"{LABEL}_label_encoded"
     complete = mart.where(F.col(LABEL).isNotNull())
     for c in features:
         complete = complete.where(F.col(c).isNotNull())
+    parts = max(mart.sparkSession.sparkContext.defaultParallelism, -(-mart.count() // rows_per_partition))
     return complete.select("id", *features, F.col(label).cast("double").alias("label"),
-                           random_split_label([0.7, 0.3], seed, "id").alias("_split"))
+                           random_split_label([0.7, 0.3], seed, "id").alias("_split")).repartition(parts, "id")
 
 
 def _fit_and_score(rows: DataFrame, features: list[str], trees: int, seed: int, max_depth: int):

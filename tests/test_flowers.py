@@ -130,6 +130,14 @@ def test_forest_laws(spark):
     assert len(vals) == 48 and min(vals) >= 0 and abs(sum(vals) - 1) < 1e-6
 
 
+def test_training_rows_are_dealt_over_tasks(spark, tmp_path):
+    P.feature_mart(read_table(spark, data_dir("sf0.001"), "flower_measures")).coalesce(1).write.parquet(f"{tmp_path}/mart")
+    mart = spark.read.parquet(f"{tmp_path}/mart")
+    rows = P._model_rows(mart, 42, rows_per_partition=50)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 100
+
+
 def test_golden_imputers_and_transforms(spark):
     vals = [0, 1, 2, 2, 2, 3, 3, 4, 4, 5, 6, 7, 13, None, None]
     df = spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(vals)],
