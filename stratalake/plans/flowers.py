@@ -154,17 +154,23 @@ def flower_measures_long_from_raw(spark: SparkSession, folder: str) -> DataFrame
 
 # -------------------------------------------------------------------- training
 
-def _model_rows(mart: DataFrame, seed: int, rows_per_partition: int = 100_000) -> DataFrame:
-    """The mart's complete rows with their label and split, dealt evenly over tasks. The stored mart is so
-    small for its rows that Spark would read, and then train on, very many of them in one task."""
+def _model_rows(mart: DataFrame, seed: int, rows_per_partition: int = 400_000) -> DataFrame:
+    """The mart's complete rows with their label and split, dealt evenly over tasks, as many as the cores or
+    a multiple of them. The stored mart is so small for its rows that Spark would read, and then train on,
+    very many of them in one task.
+
+    Similar flowers follow one another: they fall into the same nodes of most trees, so that the statistics
+    a task updates for one are still in the processor's cache for the next."""
     features = mart_feature_columns()
     label = f"{LABEL}_label_encoded"
     complete = mart.where(F.col(LABEL).isNotNull())
     for c in features:
         complete = complete.where(F.col(c).isNotNull())
-    parts = max(mart.sparkSession.sparkContext.defaultParallelism, -(-mart.count() // rows_per_partition))
+    cores = mart.sparkSession.sparkContext.defaultParallelism
+    parts = cores * max(1, -(-mart.count() // (rows_per_partition * cores)))
     return complete.select("id", *features, F.col(label).cast("double").alias("label"),
-                           random_split_label([0.7, 0.3], seed, "id").alias("_split")).repartition(parts, "id")
+                           random_split_label([0.7, 0.3], seed, "id").alias("_split")).repartition(
+        parts, "id").sortWithinPartitions(*[f"{x}_quantile_bin" for x in reversed(MEASURES)], "id")
 
 
 def _fit_and_score(rows: DataFrame, features: list[str], trees: int, seed: int, max_depth: int):

@@ -138,6 +138,16 @@ def test_training_rows_are_dealt_over_tasks(spark, tmp_path):
     assert len(sizes) > 1 and max(sizes) <= 100
 
 
+def test_similar_flowers_follow_one_another_in_training(spark):
+    flowers = spark.range(600).selectExpr("id", *[f"pmod(id * {7 + 2 * i}, 10) + 1.5 AS {x}" for i, x in enumerate(P.MEASURES)],
+                                          "'marsh' AS species")
+    rows = P._model_rows(P.feature_mart(flowers), 42)
+    bins = [f"{x}_quantile_bin" for x in P.MEASURES]
+    stored = [(r.task, *[r[b] for b in bins]) for r in rows.select(F.spark_partition_id().alias("task"), *bins).collect()]
+    groups = 1 + sum(a != b for a, b in zip(stored, stored[1:]))
+    assert len(stored) == 600 and groups == len(set(stored)) < 300
+
+
 def test_golden_imputers_and_transforms(spark):
     vals = [0, 1, 2, 2, 2, 3, 3, 4, 4, 5, 6, 7, 13, None, None]
     df = spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(vals)],
