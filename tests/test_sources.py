@@ -141,6 +141,28 @@ def test_paginated_backfill(spark):
     assert again.count() == 12
 
 
+def test_records_are_read_many_to_a_batch():
+    class Pages:  # made-up API: 250 pages of 100 records, then an error at the last date
+        def fetch(self, date, page):
+            if page > 250:
+                return (500 if date == "d2" else 404), None
+            return 200, [{"client": page, "price": None if i else 1.5} for i in range(100)]
+
+    def read(date):
+        reader = paginated.PaginatedSalesReader({"dates": "d1,d2", "transport": "gAROLg==", "errors": "report"})
+        reader.transport = Pages()
+        return list(reader.read(paginated._DatePartition(date)))
+
+    whole = read("d1")
+    assert [b.num_rows for b in whole] == [10_000, 10_000, 5_000]
+    rows = [r for b in whole for r in b.to_pylist()]
+    assert [r["client"] for r in rows] == [str(p) for p in range(1, 251) for _ in range(100)]
+    assert rows[0] == {"sale_date": "d1", "client": "1", "purchase_date": None, "product": None, "price": "1.5", "error": None}
+    broken = read("d2")
+    assert sum(b.num_rows for b in broken) == 25_001
+    assert broken[-1].to_pylist() == [dict.fromkeys(rows[0]) | {"sale_date": "d2", "error": "date d2 page 251: status 500"}]
+
+
 class _BrokenSecondPage:
     """Made-up API: date d2 fails at its second page once ``broken``."""
 
