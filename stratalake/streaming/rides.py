driver_distance_totals_replay: rides delivered again rewrite nothing

Symptom: every micro-batch read the stored rides four times and rewrote them even when all its messages had been applied before; each table was also read back in full after writing, only to learn which buckets had rows.
Evidence: on 250,000 messages, each delivered twice, the query read 7,638,251 rows, shuffled 653 MB and planned 175 exchanges.
Fix: a batch's rides are compared with their stored versions once, and only newer ones go into the ride, driver and total tables; a table without a change keeps its files. The buckets written are read off the file names.
Effect: at 1 GB of input CPU 1256 -> 871 s, shuffle 7.15 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 7.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3810 -> 2513 s, shuffle 44.01 -> 22.25 GB, spill 0.00 -> 0.00 GB, read 62.09 -> 47.31 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1232 -> 1090 s, shuffle 7.15 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 7.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -197,38 +197,35 @@ class RideTables:
         try:
             new_rides = hold(latest_rides(ride_versions(good)))
             ride_hit = self.rides.buckets_hit(new_rides)
+            changed, drivers = new_rides, new_rides.select("driver_uuid")
 
-            # Previous versions of the batch's rides, read from the buckets they live in.
+            # The batch's rides as they were before it, read from the buckets they live in. Only rides
+            # whose message is newer change a table; one delivered again or late changes nothing.
             prev_rides_v = state["rides"][0]
-            old_rides = None
-            if prev_rides_v is not None:
-                stored = self.rides.read(prev_rides_v, ride_hit)
-                if stored is not None:
-                    old_rides = hold(stored.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
-
-            def merge_rides(cur):
-                return new_rides if cur is None else latest_rides(cur.unionByName(new_rides))
-
-            self.rides.rewrite(batch_id, new_rides, merge_rides, state=state["rides"], hit=ride_hit)
-
-            # The winning version of each ride of the batch (a stored version may be newer
-            # than what the batch carries), and the drivers whose totals can change: each
-            # such ride's current driver and its previous driver.
-            now = self.rides.read(batch_id, ride_hit)
-            # A batch without a good message hits no bucket: there is nothing to read or move.
-            winners = new_rides if now is None else hold(
-                now.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi"))
-            drivers = winners.select("driver_uuid")
-            if old_rides is not None:
-                drivers = drivers.unionByName(old_rides.select("driver_uuid"))
+            stored = None if prev_rides_v is None else self.rides.read(prev_rides_v, ride_hit)
+            if stored is not None:
+                version = [c for c in new_rides.columns if c != "ride_uuid"]
+                old_rides = stored.join(new_rides.select("ride_uuid"), "ride_uuid", "left_semi").select(
+                    "ride_uuid", F.struct(*version).alias("_old"))
+                moves = hold(new_rides.join(old_rides, "ride_uuid", "left").where(
+                    F.col("_old").isNull() | (F.struct(*version) > F.col("_old"))))
+                changed = moves.drop("_old")
+                ride_hit = self.rides.buckets_hit(changed)
+                # Totals can change for each such ride's driver and for its previous driver.
+                drivers = moves.select("driver_uuid").unionByName(
+                    moves.where(F.col("_old").isNotNull()).select("_old.driver_uuid"))
             drivers = hold(drivers.distinct())
+
+            self.rides.rewrite(batch_id, changed,
+                               lambda cur: changed if cur is None else latest_rides(cur.unionByName(changed)),
+                               state=state["rides"], hit=ride_hit)
+
             driver_hit = self.rides_by_driver.buckets_hit(drivers)
-            moved = new_rides.select("ride_uuid")
 
             def regroup(cur):
                 if cur is None:
-                    return winners
-                return cur.join(moved, "ride_uuid", "left_anti").unionByName(winners.select(*cur.columns))
+                    return changed
+                return cur.join(changed.select("ride_uuid"), "ride_uuid", "left_anti").unionByName(changed)
 
             self.rides_by_driver.rewrite(batch_id, drivers, regroup, state=state["by_driver"],
                                          hit=driver_hit)

@@ -19,6 +19,7 @@ version is already committed and the batch is skipped. Older versions stay reada
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -138,6 +139,11 @@ class VersionedTable:
     def _bucket_path(self, data_version: int, bucket: int) -> str:
         return f"{self.root}/versions/{_vname(data_version)}/{BUCKET}={bucket}"
 
+    def _buckets_written(self, folder: str) -> list[int]:
+        """The buckets with a file in a version's ``folder``, by the files' names: no row is read for it."""
+        files = self.spark.read.schema(f"{BUCKET} int").parquet(folder).inputFiles()
+        return sorted({int(re.search(rf"/{BUCKET}=(\d+)/[^/]*$", f)[1]) for f in files})
+
     def read(self, version: int | None = None, buckets: Sequence[int] | None = None
              ) -> DataFrame | None:
         """The table at ``version`` (default: the newest committed one), or only the
@@ -159,8 +165,8 @@ class VersionedTable:
         """Publish ``version``: every bucket holding a key of ``touched`` is rebuilt by
         ``build`` from its current rows (None when those buckets are empty); the other
         buckets are carried over unchanged. ``build`` must return the complete new rows
-        of the touched buckets (rows it leaves out are deleted). Returns False, writing
-        nothing, when ``version`` is already committed. ``state`` (from
+        of the touched buckets (rows it leaves out are deleted); it is not called when no bucket is
+        touched. Returns False, writing nothing, when ``version`` is already committed. ``state`` (from
         :meth:`state_before`) and ``hit`` (from :meth:`buckets_hit`) may be passed when
         the caller already has them."""
         prev, done = self.state_before(version) if state is None else state
@@ -169,22 +175,18 @@ class VersionedTable:
         self._store_layout()
         previous = {} if prev is None else self.bucket_map(prev)
         hit = self.buckets_hit(touched) if hit is None else list(hit)
-        wanted = {b: previous[b] for b in hit if b in previous}
-        current = (self.spark.read.parquet(*[self._bucket_path(dv, b) for b, dv in sorted(wanted.items())])
-                   if wanted else None)
-        rows = build(current)
-        # Keys are unique in the table, so hashing spreads rows evenly over buckets; one
-        # task per bucket writes one file per bucket.
-        out = rows.withColumn(BUCKET, self.bucket_of(rows)).repartition(BUCKET)
-        folder = f"{self.root}/versions/{_vname(version)}"
-        out.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-        written = set()
-        try:
-            written = {int(r[0]) for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            written = set()
         mapping = {b: dv for b, dv in previous.items() if b not in hit}
-        mapping.update({b: int(version) for b in written})
+        if hit:
+            wanted = {b: previous[b] for b in hit if b in previous}
+            current = (self.spark.read.parquet(*[self._bucket_path(dv, b) for b, dv in sorted(wanted.items())])
+                       if wanted else None)
+            rows = build(current)
+            # Keys are unique in the table, so hashing spreads rows evenly over buckets; one
+            # task per bucket writes one file per bucket.
+            out = rows.withColumn(BUCKET, self.bucket_of(rows)).repartition(BUCKET)
+            folder = f"{self.root}/versions/{_vname(version)}"
+            out.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+            mapping.update({b: int(version) for b in self._buckets_written(folder)})
         self._publish(version, batch, mapping)
         return True
 
@@ -200,10 +202,5 @@ class VersionedTable:
         folder = f"{self.root}/versions/{_vname(version)}"
         df.withColumn(BUCKET, self.bucket_of(df)).repartition(BUCKET).write.mode("overwrite") \
             .partitionBy(BUCKET).parquet(folder)
-        try:
-            written = sorted(int(r[0]) for r in
-                             self.spark.read.parquet(folder).select(BUCKET).distinct().collect())
-        except AnalysisException:
-            written = []
-        self._publish(version, batch, {b: int(version) for b in written})
+        self._publish(version, batch, {b: int(version) for b in self._buckets_written(folder)})
         return True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from stratalake.functions.dates import parse_local_datetime
 from stratalake.operators.reshape import date_spine
@@ -17,9 +18,9 @@ def message(offset, value):
     return (b"k", value.encode(), "rides", 0, offset, dt.datetime(2024, 3, 1, 0, 0, offset))
 
 
-def ride(distance):
+def ride(distance, driver="d", uuid="r"):
     return json.dumps({
-        "ride": {"ride_uuid": "r", "user_uuid": "u", "driver_uuid": "d", "distance": distance, "price": 1.0},
+        "ride": {"ride_uuid": uuid, "user_uuid": "u", "driver_uuid": driver, "distance": distance, "price": 1.0},
         "driver": {"driver_uuid": "d", "name": "A", "surname": "B", "car_uuid": "c",
                    "effective_from": "2024-01-01T00:00:00", "expiry_date": "2024-02-01T00:00:00"},
         "user": {"user_uuid": "u", "name": "C", "surname": "D", "is_driver": False}})
@@ -33,6 +34,20 @@ def test_batches_without_a_good_message_change_nothing(spark, tmp_path):
     assert [tuple(r) for r in tables.totals.read(3).select("driver_uuid", "total_distance").collect()] == [("d", 5.0)]
 
 
+def test_messages_delivered_again_rewrite_no_ride(spark, tmp_path):
+    tables = RideTables(spark, str(tmp_path / "feed"), buckets=2)
+    # The first ride moves to another driver, then to none; the second stays and lacks a distance.
+    batches = [[message(0, ride(2.0)), message(1, ride(None, "e", "s"))], [message(2, ride(3.0, "e"))],
+               [message(3, ride(4.0, None)), message(3, ride(4.0, None))]]
+    want = [{("d", 2.0), ("e", None)}, {("e", 3.0)}, {("e", None), (None, 4.0)}]
+    for number, rows in enumerate([*batches, *batches]):
+        tables.apply_batch(spark.createDataFrame(rows, SCHEMA), number)
+        assert {tuple(r) for r in tables.current_totals().collect()} == want[min(number, 2)]
+    for table in (tables.rides, tables.rides_by_driver, tables.totals):
+        assert table.latest_version() == 5
+        assert sorted(int(f.name.split("=")[1]) for f in Path(table.root, "versions").glob("version=*")) == [0, 1, 2]
+
+
 def test_only_whole_objects_are_good_and_profiles_keep_their_own_ids(spark):
     event = json.loads(ride(1.0))
     event["driver"]["driver_uuid"], event["user"]["user_uuid"] = "d2", "u2"
