@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,12 @@ class SnapshotHistory:
         history = runs.groupBy(*self.keys, "_run").agg(
             *[F.any_value(f).alias(f) for f in self.fields], F.min("snapshot").alias("valid_from"),
             F.max_by("_next", "_n").alias("valid_to")).drop("_run")
-        self._store(history.where("valid_to IS NOT NULL"), history.where("valid_to IS NULL"), newest)
+        # Kept on disk, as both parts are written from it.
+        history = history.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._store(history.where("valid_to IS NOT NULL"), history.where("valid_to IS NULL"), newest)
+        finally:
+            history.unpersist()
 
     def add(self, rows: DataFrame, date: dt.date) -> bool:
         """Add the snapshot of ``date``, one row per key. Returns False and changes nothing if it is
@@ -64,18 +71,24 @@ class SnapshotHistory:
             if date.toordinal() == newest:
                 return False
             raise ValueError(f"the history already holds a snapshot newer than {date}")
-        new = rows.select(*self.keys, *self.fields)
         old = self.current.read()
         if old is None:
             old = self.spark.createDataFrame([], self._schema(rows))
-        match = F.lit(True)
-        for name in [*self.keys, *self.fields]:
-            match = match & old[name].eqNullSafe(new[name])
-        added = new.join(old, match, "left_anti").withColumns(
-            {"valid_from": F.lit(date), "valid_to": F.lit(None).cast("date")})
-        kept = old.join(new, match, "left_semi")
-        closed = old.join(new, match, "left_anti").withColumn("valid_to", F.lit(date))
-        self._store(closed, kept.unionByName(added), date)
+        record = F.struct(*self.keys, *self.fields)
+        was, now = old.select(record.alias("_was"), "valid_from"), rows.select(record.alias("_now"))
+        same_key = reduce(lambda x, y: x & y, [F.col(f"_was.{k}").eqNullSafe(F.col(f"_now.{k}")) for k in self.keys])
+        goes_on = F.col("_was").eqNullSafe(F.col("_now"))
+        # A row per key with its record before and now, kept on disk, as both parts are written from it.
+        keys = was.join(now, same_key, "full_outer").persist(StorageLevel.DISK_ONLY)
+        try:
+            closed = keys.where(F.col("_was").isNotNull() & ~goes_on).select(
+                "_was.*", "valid_from", F.lit(date).alias("valid_to"))
+            current = keys.where(F.col("_now").isNotNull()).select(
+                "_now.*", F.when(goes_on, F.col("valid_from")).otherwise(F.lit(date)).alias("valid_from"),
+                F.lit(None).cast("date").alias("valid_to"))
+            self._store(closed, current, date)
+        finally:
+            keys.unpersist()
         return True
 
     def read(self) -> DataFrame | None:

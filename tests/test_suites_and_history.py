@@ -72,6 +72,24 @@ def test_history_is_the_same_one_by_one_or_at_once(spark, tmp_path):
             history.add(rows, day(2))
 
 
+def test_history_works_each_snapshot_out_once(spark, tmp_path):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(day, records):
+        def one(r):
+            worked_out.add(1)
+            return (dt.date(2024, 1, day), *r)
+        return spark.createDataFrame(spark.sparkContext.parallelize(records, 1).map(one), "snapshot date, id int, a string")
+
+    history = SnapshotHistory(spark, str(tmp_path), ["id"], ["a"])  # made up, with a record that lacks its id
+    history.load(counted(1, [(1, "x"), (2, None), (None, "y")]), spark.createDataFrame([(dt.date(2024, 1, 1),)], "snapshot date"))
+    assert worked_out.value == 3
+    assert history.add(counted(2, [(1, "z"), (2, None), (None, "y"), (4, "w")]), dt.date(2024, 1, 2))
+    assert worked_out.value == 7
+    got = {(r.id, r.a, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.read().collect()}
+    assert got == {(1, "x", 1, 2), (1, "z", 2, None), (2, None, 1, None), (None, "y", 1, None), (4, "w", 2, None)}
+
+
 def test_keyed_table_keeps_its_rows_under_another_bucket_count(spark, tmp_path):
     rows = spark.range(100).select("id", F.lit(0).alias("v"))
     VersionedTable(spark, str(tmp_path), ["id"], buckets=4).commit(rows, 0)
